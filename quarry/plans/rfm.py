@@ -171,11 +171,12 @@ def rfm_segment_actions(spark: SparkSession, base: str, actions: DataFrame | Non
     return segment_actions_from(segments_from(retail_lines(spark, base)), actions)
 
 
-def approx_scores_from(metrics: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_scores_from(metrics: DataFrame, relative_error: float = 0.0001) -> DataFrame:
     """Quintile scores from approximate edges (``percentile_approx``), without the rank fallback.
 
-    Each edge's rank is within ``relative_error * N`` of the exact quantile's rank, so a value
-    can move at most one bin; the sketch is a fixed-size mergeable summary per partition.
+    Each edge's rank is within ``relative_error * N`` of the exact quantile's rank (well inside
+    a 1% rank error), so a value can move at most one bin.  The sketch is a mergeable summary
+    whose size depends on the accuracy, not on the number of customers.
     """
     accuracy = max(1, int(round(1.0 / relative_error)))
     probs = [0.2, 0.4, 0.6, 0.8]
@@ -254,3 +255,124 @@ __all__ = [
 ]
 
 _ = add_scores  # re-exported for callers scoring their own metric tables
+
+
+# Reference SQL (DuckDB dialect) over views named like the input tables, used by the tests.
+METRICS_SQL = """
+WITH a AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS anchor FROM purchase_lines)
+SELECT customer_id, max(invoice_date) AS last_purchase,
+       CAST((epoch_us(any_value(anchor)) - epoch_us(max(invoice_date))) // 86400000000 AS BIGINT) AS recency,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS monetary
+FROM purchase_lines, a WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+TOP_RECENT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY recency, customer_id) AS INTEGER) AS rank, customer_id, recency, last_purchase
+FROM ({METRICS_SQL}) ORDER BY recency, customer_id LIMIT 10
+"""
+
+TOP_FREQUENT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, customer_id) AS INTEGER) AS rank, customer_id, frequency
+FROM ({METRICS_SQL}) ORDER BY frequency DESC, customer_id LIMIT 10
+"""
+
+TOP_SPENDERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY monetary DESC, customer_id) AS INTEGER) AS rank, customer_id, monetary
+FROM ({METRICS_SQL}) ORDER BY monetary DESC, customer_id LIMIT 10
+"""
+
+CORRELATION_SQL = f"""
+WITH m AS ({METRICS_SQL}), p AS (
+  SELECT * FROM (VALUES ('recency'), ('frequency'), ('monetary')) a(col_a),
+                (VALUES ('recency'), ('frequency'), ('monetary')) b(col_b)),
+v AS (SELECT CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
+             CAST(monetary AS DOUBLE) AS monetary FROM m)
+SELECT col_a, col_b, CASE WHEN col_a = col_b THEN (CASE WHEN var_samp(x) > 0 THEN 1.0 END)
+                          WHEN var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS r
+FROM p, LATERAL (SELECT CASE col_a WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS x,
+                        CASE col_b WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS y FROM v)
+GROUP BY col_a, col_b
+"""
+
+
+def segments_sql(metrics_sql: str = METRICS_SQL) -> str:
+    """Reference SQL for scores and segments over any metrics query with the standard columns."""
+
+    def score(metric: str, reverse: bool) -> str:
+        q = f"(SELECT quantile_cont(CAST({metric} AS DOUBLE), [0, 0.2, 0.4, 0.6000000000000001, 0.8, 1]) FROM m)"
+        tied = " OR ".join(f"{q}[{k}] = {q}[{k + 1}]" for k in range(1, 6))
+        quant = "1 + " + " + ".join(f"CAST(CAST({metric} AS DOUBLE) > {q}[{k}] AS INTEGER)" for k in range(2, 6))
+        rank = f"row_number() OVER (ORDER BY {metric}, customer_id)"
+        by_rank = f"(CASE WHEN n = 1 THEN 3 ELSE greatest(1, CAST(ceil(5.0 * ({rank} - 1) / (n - 1)) AS INTEGER)) END)"
+        s = f"(CASE WHEN {tied} THEN {by_rank} ELSE {quant} END)"
+        return f"CAST({'6 - ' + s if reverse else s} AS INTEGER)"
+
+    return f"""
+WITH m AS ({metrics_sql}), c AS (SELECT count(*) AS n FROM m),
+s AS (SELECT customer_id, recency, frequency, monetary,
+             {score('recency', True)} AS r_score, {score('frequency', False)} AS f_score,
+             {score('monetary', False)} AS m_score FROM m, c)
+SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score,
+       CASE WHEN r_score + f_score + m_score >= 12 THEN 'VIP' WHEN r_score + f_score + m_score >= 8 THEN 'Loyal'
+            WHEN r_score + f_score + m_score >= 5 THEN 'Regular' ELSE 'At Risk' END AS segment FROM s
+"""
+
+
+SEGMENTS_SQL = segments_sql()
+
+SEGMENTS_YEAR_SQL = segments_sql(
+    METRICS_SQL.replace("FROM purchase_lines)", "FROM purchase_lines WHERE year(invoice_date) = 2024)")
+    .replace("FROM purchase_lines, a WHERE", "FROM purchase_lines, a WHERE year(invoice_date) = 2024 AND")
+)
+
+SEGMENT_SHARES_SQL = f"""
+WITH s AS ({SEGMENTS_SQL}), l AS (SELECT * FROM (VALUES (1, 'VIP'), (2, 'Loyal'), (3, 'Regular'), (4, 'At Risk')) t(position, segment))
+SELECT CAST(l.position AS INTEGER) AS position, l.segment, CAST(count(s.customer_id) AS BIGINT) AS customers,
+       100.0 * count(s.customer_id) / nullif((SELECT count(*) FROM s), 0) AS pct
+FROM l LEFT JOIN s ON s.segment = l.segment GROUP BY l.position, l.segment
+"""
+
+SCORE_GRID_SQL = f"""
+WITH s AS ({SEGMENTS_SQL}), g AS (SELECT CAST(r AS INTEGER) AS r_score, CAST(f AS INTEGER) AS f_score
+                                  FROM range(1, 6) a(r), range(1, 6) b(f))
+SELECT g.r_score, g.f_score, CAST(count(s.customer_id) AS BIGINT) AS customers
+FROM g LEFT JOIN s ON s.r_score = g.r_score AND s.f_score = g.f_score GROUP BY g.r_score, g.f_score
+"""
+
+RECENCY_BOX_SQL = f"""
+WITH m AS (SELECT CAST(recency AS DOUBLE) AS v FROM ({METRICS_SQL})),
+q AS (SELECT count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM m),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q)
+SELECT CAST(n AS BIGINT) AS n, q1, median, q3,
+       least(coalesce((SELECT min(v) FROM m WHERE v >= lf), q1), q1) AS whisker_lo,
+       greatest(coalesce((SELECT max(v) FROM m WHERE v <= hf), q3), q3) AS whisker_hi,
+       (SELECT CAST(count(*) AS BIGINT) FROM m WHERE v < lf OR v > hf) AS n_outliers
+FROM f
+"""
+
+SPEND_BY_SEGMENT_SQL = f"""
+WITH m AS (SELECT segment, CAST(monetary AS DOUBLE) AS v FROM ({SEGMENTS_SQL})),
+q AS (SELECT segment, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM m GROUP BY segment),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q)
+SELECT f.segment, CAST(f.n AS BIGINT) AS n, f.q1, f.median, f.q3,
+       least(coalesce(min(v) FILTER (WHERE v >= lf), f.q1), f.q1) AS whisker_lo,
+       greatest(coalesce(max(v) FILTER (WHERE v <= hf), f.q3), f.q3) AS whisker_hi,
+       CAST(count(*) FILTER (WHERE v < lf OR v > hf) AS BIGINT) AS n_outliers
+FROM f JOIN m ON m.segment = f.segment GROUP BY f.segment, f.n, f.q1, f.median, f.q3
+"""
+
+HISTOGRAMS_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+l AS (SELECT 'recency' AS metric, CAST(recency AS DOUBLE) AS v FROM m UNION ALL
+      SELECT 'frequency', CAST(frequency AS DOUBLE) FROM m UNION ALL SELECT 'monetary', CAST(monetary AS DOUBLE) FROM m),
+s AS (SELECT metric, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM l GROUP BY metric),
+e AS (SELECT metric, CAST(b AS INTEGER) AS bin, lo + (b - 1) * ((hi - lo) / 30) AS blo,
+             CASE WHEN b = 30 THEN hi ELSE lo + b * ((hi - lo) / 30) END AS bhi FROM s, range(1, 31) t(b))
+SELECT e.metric, e.bin, e.blo AS lo, e.bhi AS hi,
+       CAST(count(l.v) AS BIGINT) AS n
+FROM e LEFT JOIN l ON l.metric = e.metric AND l.v >= e.blo AND (l.v < e.bhi OR (e.bin = 30 AND l.v <= e.bhi))
+GROUP BY e.metric, e.bin, e.blo, e.bhi
+"""

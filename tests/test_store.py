@@ -27,7 +27,7 @@ def test_matches_reference(spark, base, query, sql):
 def test_best_seller_keeps_ties(spark):
     # Two tracks with the same revenue in one country both lead; a null country is its own group.
     lines = spark.createDataFrame(
-        [(1, 10, 1, D("2.00"), 1), (2, 10, 2, D("1.00"), 2), (3, 11, 3, D("5.00"), 1), (4, 12, 1, D("1.00"), 1)],
+        [(1, 10, 1, D("2.00"), 1), (2, 10, 2, D("1.50"), 2), (3, 11, 3, D("5.00"), 1), (4, 12, 1, D("1.00"), 1)],
         "invoice_line_id long, invoice_id long, track_id long, unit_price decimal(10,2), quantity long",
     )
     invoices = spark.createDataFrame(
@@ -41,4 +41,4 @@ def test_best_seller_keeps_ties(spark):
     tracks = spark.createDataFrame([(1, "x"), (2, "x"), (3, "z")], "track_id long, name string")
     out = store.best_seller_by_country_from(lines, invoices, customers, tracks).collect()
     got = sorted((r.country or "", r.track_id, str(r.revenue), r.rank) for r in out)
-    assert got == [("", 3, "5.00", 1), ("A", 1, "3.00", 1)]
+    assert got == [("", 3, "5.00", 1), ("A", 1, "3.00", 1), ("A", 2, "3.00", 1)]
