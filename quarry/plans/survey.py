@@ -449,3 +449,17 @@ def family_like(prefix: str) -> list[str]:
 
 
 REFERENCE_SQL = _reference_sql()
+RECODED_SQL = REFERENCE_SQL["survey_recoded"]
+CLEAN_SQL = REFERENCE_SQL["survey_clean"]
+COMPLETION_SQL = REFERENCE_SQL["survey_completion"]
+MODES_SQL = REFERENCE_SQL["survey_modes"]
+DISTRIBUTIONS_SQL = REFERENCE_SQL["survey_distributions"]
+EXPERIENCE_LEVELS_SQL = REFERENCE_SQL["survey_experience_levels"]
+LANGUAGE_USAGE_SQL = REFERENCE_SQL["survey_language_usage"]
+IDE_USAGE_SQL = REFERENCE_SQL["survey_ide_usage"]
+NOTEBOOK_USAGE_SQL = REFERENCE_SQL["survey_notebook_usage"]
+SELECTION_SIZES_SQL = REFERENCE_SQL["survey_selection_sizes"]
+HARDWARE_SQL = REFERENCE_SQL["survey_hardware"]
+LANGUAGE_BY_GENDER_SQL = REFERENCE_SQL["survey_language_by_gender"]
+TOP_INSIGHTS_SQL = REFERENCE_SQL["survey_top_insights"]
+CODEBOOK_LABELS_SQL = REFERENCE_SQL["survey_codebook_labels"]
