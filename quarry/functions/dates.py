@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.functions.text import strip
 
-# month/day/four-digit year with one- or two-digit month and day, after stripping blanks.
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# month/day/four-digit year with one- or two-digit month and day, surrounded by optional
+# Unicode whitespace; the capture is the date text without the blanks.
+_MDY = r"(?U)^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\s*$"
 
 
 def parse_mdy(col: Column | str) -> Column:
     """Strict ``M/d/yyyy`` text to a date; any other form or an impossible date gives null.
 
-    The shape is checked with a regex and the parts are assembled with ``try_make_date``
-    (null for e.g. 2/30), so ISO, day-first-beyond-12, empty and placeholder texts all fail.
+    One anchored regex both checks the shape and strips the blanks; ``try_to_date`` then
+    rejects impossible dates such as 2/30.  ISO, day-first-beyond-12, empty and placeholder
+    texts all fail the shape check.
     """
-    text = strip(col)
-    ok = text.rlike(_MDY)
-    month = F.regexp_extract(text, _MDY, 1).cast("int")
-    day = F.regexp_extract(text, _MDY, 2).cast("int")
-    year = F.regexp_extract(text, _MDY, 3).cast("int")
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+    text = F.nullif(F.regexp_extract(_c(col), _MDY, 1), F.lit(""))
+    return F.try_to_date(text, "M/d/yyyy")
 
 
 def month_key(col: Column | str) -> Column:

@@ -111,22 +111,21 @@ def period_growth(
 ) -> DataFrame:
     """Percent change of ``measure_col`` against the immediately preceding calendar month.
 
-    ``period_col`` is ``yyyy-MM`` text.  The previous month is found with an equi-join on the
-    shifted month rather than ``lag``, so a gap in the series gives null and no global window
-    is needed.  Null for the first month, a missing previous month, or a previous value of 0/null.
+    ``period_col`` is ``yyyy-MM`` text and ``df`` has one row per (``by``, month), i.e. an
+    already aggregated series.  The previous row of the series is taken with ``lag`` and used
+    only when it is exactly one calendar month earlier, so gaps give null.  Null also for the
+    first month and for a previous value of 0 or null.  The window runs over the monthly
+    series (partitioned by ``by``), never over raw rows.
     """
     month_date = F.to_date(F.concat(F.col(period_col), F.lit("-01")))
-    cur = df.withColumn("_qr_month", month_date)
-    prev = df.select(
-        *by,
-        F.add_months(month_date, 1).alias("_qr_month"),
-        F.col(measure_col).alias("_qr_prev"),
-    )
-    joined = cur.join(prev, [*by, "_qr_month"], "left")
+    w = Window.partitionBy(*by).orderBy(period_col) if by else Window.orderBy(period_col)
+    prev_month = F.lag(month_date).over(w)
+    prev_value = F.lag(F.col(measure_col)).over(w)
+    previous = F.when(F.add_months(prev_month, 1) == month_date, prev_value)
     change = F.try_divide(
-        (F.col(measure_col) - F.col("_qr_prev")).cast("double"), F.col("_qr_prev").cast("double")
+        (F.col(measure_col) - previous).cast("double"), previous.cast("double")
     ) * F.lit(100.0)
-    return joined.withColumn(growth_col, change).drop("_qr_month", "_qr_prev")
+    return df.withColumn(growth_col, change)
 
 
 __all__ = ["add_row_id", "global_rank", "period_growth", "rank_by", "top_k", "top_per_group"]

@@ -90,15 +90,17 @@ def questions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "survey_questions")
 
 
-def recoded_from(raw: DataFrame) -> DataFrame:
+def recoded_from(raw: DataFrame, with_ids: bool = True) -> DataFrame:
     """All columns plus ``id``: repeats dropped, markers nulled, numbered, variants recoded.
 
     Rows with the same workbook and row number are copies, so duplicates are dropped on that
     key (a hash aggregate that collapses copies map-side) rather than on every column.
+    Numbering costs a range shuffle and a checkpoint write; tallies that never look at ``id``
+    pass ``with_ids=False`` and skip it (the rows are the same either way).
     """
     deduped = raw.dropDuplicates(["source_file", "source_row"])
     nulled = deduped.withColumns({c: null_markers(c) for c in TEXT_COLUMNS})
-    numbered = add_row_id(nulled, ["source_file", "source_row"], "id")
+    numbered = add_row_id(nulled, ["source_file", "source_row"], "id") if with_ids else nulled
     return numbered.withColumns({c: recode(c, m) for c, m in RECODES.items()})
 
 
@@ -115,8 +117,8 @@ def clean_from(recoded: DataFrame) -> DataFrame:
     return duration_filtered(recoded).where(F.col("q1").isNotNull())
 
 
-def clean_rows(spark: SparkSession, base: str) -> DataFrame:
-    return clean_from(recoded_from(responses(spark, base)))
+def clean_rows(spark: SparkSession, base: str, with_ids: bool = False) -> DataFrame:
+    return clean_from(recoded_from(responses(spark, base), with_ids))
 
 
 def experience(col: str = "q6", levels: Sequence[str] = EXPERIENCE_LEVELS) -> F.Column:
@@ -152,11 +154,11 @@ def survey_recoded(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_rows(spark, base).select(*CLEAN_COLUMNS)
+    return clean_rows(spark, base, with_ids=True).select(*CLEAN_COLUMNS)
 
 
 def survey_completion(spark: SparkSession, base: str) -> DataFrame:
-    kept = duration_filtered(recoded_from(responses(spark, base)))
+    kept = duration_filtered(recoded_from(responses(spark, base), with_ids=False))
     n_columns = len(SCHEMAS["survey_responses"].fields) + 1
     return kept.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -224,7 +226,7 @@ def survey_selection_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_top_selectors(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, with_ids=True)
     parts = []
     for f in ("q7", "q9"):
         counted = clean.select("id", selection_count(family_columns(clean, f)).alias("selected"))
@@ -234,7 +236,7 @@ def survey_top_selectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_top_notebook_users(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, with_ids=True)
     cols = family_columns(clean, "q10")
     # Labels come from the codebook, a fixed 53-row catalog read once on the driver.
     code_label = {
@@ -337,7 +339,7 @@ def survey_codebook_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_null_profile(spark: SparkSession, base: str) -> DataFrame:
-    recoded = recoded_from(responses(spark, base))
+    recoded = recoded_from(responses(spark, base), with_ids=False)
     cols = [f.name for f in SCHEMAS["survey_responses"].fields]
     raw = null_counts(recoded, cols).withColumnRenamed("null_count", "nulls_raw")
     clean = clean_from(recoded).withColumn("q0", F.col("duration_sec"))
