@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -77,8 +77,17 @@ def top_keys(counts: DataFrame, key: str, weight: str, k: int) -> DataFrame:
 
 
 def keep_top(counts: DataFrame, key: str, weight: str, k: int) -> DataFrame:
-    """Rows of ``counts`` whose ``key`` is among the ``k`` heaviest keys."""
-    return counts.join(F.broadcast(top_keys(counts, key, weight, k)), key, "left_semi")
+    """Rows of ``counts`` whose ``key`` is among the ``k`` heaviest keys (ties to the smaller key).
+
+    Totals and ranks are windows over the already aggregated counts (one row per key and
+    attribute, bounded by the answer vocabulary), so the input is counted once and no second
+    pass or join is needed.
+    """
+    total = F.sum(weight).over(Window.partitionBy(key))
+    ranked = counts.withColumn("_total", total).withColumn(
+        "_rank", F.dense_rank().over(Window.orderBy(F.col("_total").desc(), F.col(key).asc()))
+    )
+    return ranked.where(F.col("_rank") <= k).drop("_total", "_rank")
 
 
 def option_crosstab(df: DataFrame, cols: Sequence[str], by: str, value_col: str = "value") -> DataFrame:

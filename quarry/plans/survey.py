@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logic import recode, restrict_levels
@@ -293,9 +293,10 @@ def survey_experience_trend(spark: SparkSession, base: str) -> DataFrame:
 def survey_notebook_by_role(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_rows(spark, base)
     counts = option_crosstab(clean, family_columns(clean, "q10", include_other=False), "q5")
-    top_nb = top_keys(counts, "value", "n", 5)
-    top_roles = top_keys(counts, "q5", "n", 5)
-    kept = counts.join(F.broadcast(top_nb), "value", "left_semi").join(F.broadcast(top_roles), "q5", "left_semi")
+    # Both top lists are ranked on the same unfiltered counts, with windows over that table.
+    nb_rank = F.dense_rank().over(Window.orderBy(F.sum("n").over(Window.partitionBy("value")).desc(), F.col("value")))
+    role_rank = F.dense_rank().over(Window.orderBy(F.sum("n").over(Window.partitionBy("q5")).desc(), F.col("q5")))
+    kept = counts.withColumn("_nb", nb_rank).withColumn("_role", role_rank).where((F.col("_nb") <= 5) & (F.col("_role") <= 5))
     return kept.select(F.col("value").alias("notebook"), F.col("q5").alias("role"), "n")
 
 
