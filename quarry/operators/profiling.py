@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 from quarry.operators.quantiles import exact_quantiles
 
 
-def _stack(row_exprs: list, names: list[str]) -> list:
-    return [F.struct(*[e.alias(n) for e, n in zip(row, names)]) for row in row_exprs]
-
-
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(column_name, null_count) for every column, in schema order, from one aggregate."""
     cols = list(cols or df.columns)
@@ -87,11 +83,10 @@ def describe_all(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     top value and frequency for the others."""
     numeric = list(numeric)
     others = [c for c in df.columns if c not in set(numeric)]
-    counts = null_counts(df).select(
-        "column_name", (F.lit(None).cast("bigint")).alias("_x"), F.col("null_count")
-    )
-    total = df.select(F.count(F.lit(1))).scalar()
-    n_rows = counts.select("column_name", (total - F.col("null_count")).cast("bigint").alias("n"))
+    counts = df.agg(*[F.count(c).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    n_rows = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("bigint").alias("n")) for i, c in enumerate(df.columns)
+    ])).alias("_r")).select("_r.*")
     num = describe_numeric(df, numeric).drop("n") if numeric else None
     cat = top_values(df, others) if others else None
     out = n_rows

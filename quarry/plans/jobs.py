@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_mdy
 from quarry.operators.profiling import correlation_matrix, describe_numeric, null_counts
-from quarry.operators.quantiles import order_statistics
 from quarry.operators.ranking import period_growth
 from quarry.operators.scoring import rfm_segments
 from quarry.plans import outcome, rfm, sales, store, survey
@@ -131,9 +130,7 @@ def rfm_segments_upsert(spark: SparkSession, base: str, out_dir: str | None = No
     """
     out_dir = out_dir or scratch_path(spark, "rfm-upsert")
     lines = read_table(spark, base, "purchase_lines")
-    days = lines.select(F.to_date("invoice_date").alias("day"))
-    median_day = order_statistics(days, "day", {"mid": lambda n: F.floor((n - 1) / 2)}).select("mid").scalar()
-    run1 = _segment_run(lines.where(F.col("invoice_date") < median_day.cast("timestamp_ntz")))
+    run1 = _segment_run(lines.where(F.col("invoice_date") < rfm.median_day(lines).cast("timestamp_ntz")))
     v1 = _write(run1, f"{out_dir}/v1")
     run2 = materialize(_segment_run(lines))
     v2 = _write(merge_by_key(v1, run2, "customer_id"), f"{out_dir}/v2")

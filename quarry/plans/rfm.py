@@ -257,6 +257,37 @@ __all__ = [
 _ = add_scores  # re-exported for callers scoring their own metric tables
 
 
+def median_day(lines: DataFrame) -> F.Column:
+    """The median calendar day of all invoice times (lower middle for an even count), as a
+    scalar subquery; computed from exact order statistics of the days."""
+    from quarry.operators.quantiles import order_statistics
+
+    days = lines.select(F.to_date("invoice_date").alias("day"))
+    return order_statistics(days, "day", {"mid": lambda n: F.floor((n - 1) / 2)}).select("mid").scalar()
+
+
+def segment_transitions_from(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Customers per (segment in the earlier run, segment in the later run).
+
+    Customers absent from the earlier run have a null ``from_segment``; customers only in the
+    earlier run have a null ``to_segment``.  A full outer join on customer, then a count per
+    segment pair (at most 5 x 5 rows).
+    """
+    a = earlier.select("customer_id", F.col("segment").alias("from_segment"))
+    b = later.select("customer_id", F.col("segment").alias("to_segment"))
+    return a.join(b, "customer_id", "full_outer").groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers")
+    )
+
+
+def rfm_segment_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Movement between segments: lines before the median invoice day versus all lines."""
+    lines = retail_lines(spark, base)
+    cut = median_day(lines).cast("timestamp_ntz")
+    earlier = segments_from(lines.where(F.col("invoice_date") < cut))
+    return segment_transitions_from(earlier, segments_from(lines))
+
+
 # Reference SQL (DuckDB dialect) over views named like the input tables, used by the tests.
 METRICS_SQL = """
 WITH a AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS anchor FROM purchase_lines)
@@ -363,6 +394,18 @@ SELECT f.segment, CAST(f.n AS BIGINT) AS n, f.q1, f.median, f.q3,
 FROM f JOIN m ON m.segment = f.segment GROUP BY f.segment, f.n, f.q1, f.median, f.q3
 """
 
+_MEDIAN_DAY_SQL = """(SELECT CAST(day AS TIMESTAMP) FROM (
+    SELECT CAST(invoice_date AS DATE) AS day, row_number() OVER (ORDER BY CAST(invoice_date AS DATE)) - 1 AS pos,
+           count(*) OVER () AS n FROM purchase_lines) WHERE pos = (n - 1) // 2)"""
+
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH e AS ({segments_sql(METRICS_SQL.replace("FROM purchase_lines)", f"FROM purchase_lines WHERE invoice_date < {_MEDIAN_DAY_SQL})")
+                         .replace("FROM purchase_lines, a WHERE", f"FROM purchase_lines, a WHERE invoice_date < {_MEDIAN_DAY_SQL} AND"))}),
+l AS ({SEGMENTS_SQL})
+SELECT e.segment AS from_segment, l.segment AS to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM e FULL OUTER JOIN l ON e.customer_id = l.customer_id GROUP BY 1, 2
+"""
+
 HISTOGRAMS_SQL = f"""
 WITH m AS ({METRICS_SQL}),
 l AS (SELECT 'recency' AS metric, CAST(recency AS DOUBLE) AS v FROM m UNION ALL

@@ -46,12 +46,17 @@ def top_products_from(lines: DataFrame, tracks: DataFrame, k: int = 10) -> DataF
 
 
 def revenue_by_country_from(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Invoice totals per customer country as stored (null is a group), ranked highest first."""
+    """Invoice totals per customer country as stored (null is a group), ranked highest first.
+
+    Invoices are summed per customer before joining customers, so the join sees one row per
+    customer (a customer with a large share of invoices is collapsed map-side) and the sum of
+    per-customer sums is null only when every total of the country is null.
+    """
+    per_customer = invoices.groupBy("customer_id").agg(F.sum("total").alias("_spent"))
     per_country = (
-        invoices.select("customer_id", "total")
-        .join(customers.select("customer_id", "country"), "customer_id")
+        per_customer.join(customers.select("customer_id", "country"), "customer_id")
         .groupBy("country")
-        .agg(F.sum("total").cast(_MONEY).alias("revenue"))
+        .agg(F.sum("_spent").cast(_MONEY).alias("revenue"))
     )
     # One row per country: the ranking window runs over that small table only.
     return rank_by(per_country, [], [F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_first()]).select(
@@ -195,10 +200,13 @@ def store_customer_rfm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_customers_approx_from(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Approximate distinct buying customers per customer country and month."""
-    joined = invoices.select("customer_id", F.date_format("invoice_date", "yyyy-MM").alias("month")).join(
-        customers.select("customer_id", "country"), "customer_id"
-    )
+    """Approximate distinct buying customers per customer country and month.
+
+    Invoices are first reduced to distinct (customer, month) pairs, so the join to customers
+    carries at most one row per customer and month whatever the invoice volume.
+    """
+    pairs = invoices.select("customer_id", F.date_format("invoice_date", "yyyy-MM").alias("month")).distinct()
+    joined = pairs.join(customers.select("customer_id", "country"), "customer_id")
     return approx_distinct_by(joined, ["country", "month"], {"customers": "customer_id"})
 
 

@@ -22,6 +22,7 @@ CASES = [
     (rfm.rfm_recency_box, rfm.RECENCY_BOX_SQL),
     (rfm.rfm_spend_by_segment, rfm.SPEND_BY_SEGMENT_SQL),
     (rfm.rfm_histograms, rfm.HISTOGRAMS_SQL),
+    (rfm.rfm_segment_transitions, rfm.SEGMENT_TRANSITIONS_SQL),
 ]
 
 
