@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.distributions import box_stats, density, histogram, to_long
 from quarry.operators.profiling import correlation_matrix
 from quarry.operators.ranking import top_k
-from quarry.operators.scoring import SEGMENT_ORDER, add_scores, rfm_metrics, rfm_segments, segment_label
+from quarry.operators.scoring import SEGMENT_ORDER, rfm_metrics, rfm_segments, segment_label
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
@@ -254,8 +254,6 @@ __all__ = [
     "score_grid_from", "segment_actions_from", "segment_shares_from", "segments_from",
 ]
 
-_ = add_scores  # re-exported for callers scoring their own metric tables
-
 
 def median_day(lines: DataFrame) -> F.Column:
     """The median calendar day of all invoice times (lower middle for an even count), as a
