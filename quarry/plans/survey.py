@@ -22,7 +22,7 @@ from quarry.operators.multiselect import (
     selection_count, top_keys, value_count_by_column,
 )
 from quarry.operators.profiling import null_counts
-from quarry.operators.ranking import add_row_id, rank_by, top_k
+from quarry.operators.ranking import add_row_id, global_rank, rank_by, top_k
 from quarry.sources.tables import SCHEMAS, read_table
 
 # Whole-value, case-sensitive recodes of spelling variants, per question.
@@ -251,7 +251,10 @@ def survey_top_notebook_users(spark: SparkSession, base: str) -> DataFrame:
 def survey_hardware(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_rows(spark, base)
     cols = [c for c in clean.columns if c.startswith("q12")]
-    return rank_by(pooled_counts(clean, cols), [], [F.col("n").desc(), F.col("value").asc()]).select("value", "n", "rank")
+    # Free-text answers make the set of distinct texts open-ended, so the ranking is the
+    # distributed one rather than a single-task window ((n, value) is unique per row).
+    ranked = global_rank(pooled_counts(clean, cols), [F.col("n").desc(), F.col("value").asc()], "rank")
+    return ranked.select("value", "n", F.col("rank").cast("int"))
 
 
 def survey_value_by_column(spark: SparkSession, base: str, family: str = "q7", value: str = "Python") -> DataFrame:
