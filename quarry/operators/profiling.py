@@ -61,8 +61,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def top_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: distinct non-null values, most frequent value (ties to the smallest by binary
-    order) and its count.  Values are compared as text.
+    """Per column: non-null count, distinct non-null values, most frequent value (ties to the
+    smallest by binary order) and its count.  Values are compared as text; a column with no
+    non-null value has no row.
 
     One grouped count over the stacked (column, value) table, then a per-column aggregate of
     the counts; no per-column pass and no collection of values.
@@ -73,33 +74,44 @@ def top_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
     best = F.min(F.struct((-F.col("_c")).alias("neg"), F.col("value").alias("v")))
     return counts.groupBy("column_name").agg(
+        F.sum("_c").cast("bigint").alias("n"),
         F.count(F.lit(1)).cast("bigint").alias("unique"),
         best.alias("_b"),
-    ).select("column_name", "unique", F.col("_b.v").alias("top"), (-F.col("_b.neg")).cast("bigint").alias("freq"))
+    ).select("column_name", "n", "unique", F.col("_b.v").alias("top"), (-F.col("_b.neg")).cast("bigint").alias("freq"))
 
 
 def describe_all(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """One row per column: n for all; moments and quartiles for ``numeric``; distinct count,
-    top value and frequency for the others."""
+    top value and frequency for the others.
+
+    Three passes over the data whatever the width: moments, exact quartiles and the grouped
+    value counts.  The per-column results are tiny and are joined onto the list of column names,
+    so a column that is entirely null still gets its row (n = 0).
+    """
     numeric = list(numeric)
     others = [c for c in df.columns if c not in set(numeric)]
-    counts = df.agg(*[F.count(c).alias(f"_{i}") for i, c in enumerate(df.columns)])
-    n_rows = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("bigint").alias("n")) for i, c in enumerate(df.columns)
-    ])).alias("_r")).select("_r.*")
-    num = describe_numeric(df, numeric).drop("n") if numeric else None
-    cat = top_values(df, others) if others else None
-    out = n_rows
+    names = df.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(c) for c in df.columns])).alias("_pos", "column_name")
+    )
+    num = describe_numeric(df, numeric).withColumnRenamed("n", "_n_num") if numeric else None
+    cat = top_values(df, others).withColumnRenamed("n", "_n_cat") if others else None
+    out = names
     if num is not None:
         out = out.join(num, "column_name", "left")
     if cat is not None:
         out = out.join(cat, "column_name", "left")
-    for c, t in [("unique", "bigint"), ("top", "string"), ("freq", "bigint"), ("mean", "double"),
-                 ("sd", "double"), ("min", "double"), ("q25", "double"), ("q50", "double"),
-                 ("q75", "double"), ("max", "double")]:
+    for c, t in [("_n_num", "bigint"), ("_n_cat", "bigint"), ("unique", "bigint"), ("top", "string"),
+                 ("freq", "bigint"), ("mean", "double"), ("sd", "double"), ("min", "double"),
+                 ("q25", "double"), ("q50", "double"), ("q75", "double"), ("max", "double")]:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast(t))
-    return out.select("column_name", "n", "unique", "top", "freq", "mean", "sd", "min", "q25", "q50", "q75", "max")
+    is_cat = F.col("column_name").isin(others) if others else F.lit(False)
+    return out.select(
+        "column_name",
+        F.coalesce("_n_num", "_n_cat", F.lit(0)).cast("bigint").alias("n"),
+        F.when(is_cat, F.coalesce("unique", F.lit(0))).cast("bigint").alias("unique"),
+        "top", "freq", "mean", "sd", "min", "q25", "q50", "q75", "max",
+    )
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

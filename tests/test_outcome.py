@@ -44,3 +44,24 @@ def test_describe_all_covers_every_column(spark, base):
                         "fare", "cabin", "embarked", "title", "family_size", "family_group", "has_cabin", "fare_display"}
     assert out["pclass"].mean is None and out["pclass"].top in {"1", "2", "3"}
     assert out["age"].unique is None and out["age"].q50 is not None
+
+
+def test_describe_all_matches_pandas(spark, base):
+    import numpy as np
+
+    rows = outcome.enriched(spark, base).toPandas()
+    got = {r.column_name: r for r in outcome.outcome_describe_all(spark, base).collect()}
+    for col in rows.columns:
+        values = rows[col].dropna()
+        r = got[col]
+        assert r.n == len(values), col
+        if col in outcome.NUMERIC:
+            v = values.astype(float).to_numpy()
+            assert np.isclose(r.mean, v.mean()) and np.isclose(r.q50, np.quantile(v, 0.5)), col
+            assert r.unique is None and r.top is None
+        else:
+            text = values.astype(str)
+            counts = text.value_counts()
+            best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0]
+            assert (r.unique, r.top, r.freq) == (len(counts), best[0], best[1]), col
+            assert r.mean is None
