@@ -38,11 +38,11 @@ def selection_count(cols: Sequence[str]) -> Column:
     return total.cast("int")
 
 
-def selected_labels(cols: Sequence[str], labels: Sequence[str]) -> Column:
+def selected_labels(cols: Sequence[str], labels: Sequence[str | Column]) -> Column:
     """Labels of the selected options in column order; an empty list when none is selected."""
-    return F.filter(
-        F.array(*[F.when(F.col(c).isNotNull(), F.lit(lbl)) for c, lbl in zip(cols, labels)]),
-        lambda x: x.isNotNull(),
+    return F.array_compact(
+        F.array(*[F.when(F.col(c).isNotNull(), lbl if isinstance(lbl, Column) else F.lit(lbl))
+                  for c, lbl in zip(cols, labels)])
     )
 
 

@@ -238,12 +238,11 @@ def survey_top_selectors(spark: SparkSession, base: str) -> DataFrame:
 def survey_top_notebook_users(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_rows(spark, base, with_ids=True)
     cols = family_columns(clean, "q10")
-    # Labels come from the codebook, a fixed 53-row catalog read once on the driver.
-    code_label = {
-        r.code: r.label
-        for r in questions(spark, base).select("code", last_segment("question", " - ").alias("label")).collect()
-    }
-    labels = [code_label.get(c) for c in cols]
+    # Labels come from the codebook as a code -> label map, evaluated once as a scalar subquery.
+    code_label = questions(spark, base).select(
+        F.map_from_entries(F.collect_list(F.struct("code", last_segment("question", " - ")))).alias("m")
+    ).scalar()
+    labels = [F.element_at(code_label, F.lit(c)) for c in cols]
     counted = clean.select("id", selection_count(cols).alias("count"), selected_labels(cols, labels).alias("notebooks"))
     return top_k(counted, [F.col("count").desc(), F.col("id").asc()], 10).select("rank", "id", "count", "notebooks")
 

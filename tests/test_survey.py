@@ -39,3 +39,18 @@ def test_experience_trend_zero_fills(spark, base):
     years = {r.year for r in out}
     levels = {r.level for r in out}
     assert len(out) == len(years) * len(levels) and len(levels) <= 5
+
+
+def test_top_notebook_users_brute_force(spark, base):
+    from quarry.operators.multiselect import family_columns
+
+    clean = survey.clean_rows(spark, base, with_ids=True)
+    cols = family_columns(clean, "q10")
+    book = {r.code: r.question.rsplit(" - ", 1)[-1].strip() for r in survey.questions(spark, base).collect()}
+    rows = clean.select("id", *cols).toPandas()
+    rows["count"] = rows[cols].notna().sum(axis=1)
+    rows["notebooks"] = rows[cols].apply(lambda r: [book[c] for c in cols if r[c] is not None and r[c] == r[c]], axis=1)
+    top = rows.sort_values(["count", "id"], ascending=[False, True]).head(10)
+    expect = [(i + 1, int(r.id), int(r["count"]), list(r.notebooks)) for i, (_, r) in enumerate(top.iterrows())]
+    got = [(r.rank, r.id, r["count"], list(r.notebooks)) for r in survey.survey_top_notebook_users(spark, base).orderBy("rank").collect()]
+    assert got == expect
