@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every analysis relies on: UTC wall clock (timestamps are zone-less anyway), adaptive
@@ -55,19 +54,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for reuse by several later plans.
 
-    The rows are written to the shared checkpoint folder (reliable: survives lost executors,
-    cuts lineage, and every later reader sees exactly the same rows, even for plans with
-    sampled range boundaries).  Without a configured folder this raises, rather than fall back
-    to executor-local storage.
+    The rows are written as Parquet below the shared checkpoint folder and read back: later
+    readers prune columns, see exactly the same rows (even for plans with sampled range
+    boundaries), and survive lost executors because the lineage is cut.  The folder is removed
+    when the session's JVM ends.  Without a configured folder this raises, rather than fall
+    back to executor-local storage.
     """
-    if checkpoint_root(df.sparkSession) is None:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder to materialise results")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def cache(df: DataFrame) -> DataFrame:
-    """Keep ``df`` in memory and on disk for reuse; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system that holds ``path``, which this run wrote, delete it when the JVM ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
