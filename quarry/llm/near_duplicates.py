@@ -141,26 +141,40 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _candidates(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a band but no class yet.
+def _hubs(rows: DataFrame, keys: list[str], turn: int, orders: int) -> DataFrame:
+    """A few members of each group, chosen anew each turn: the ends of the group in orders that depend on its key."""
+    order = [F.xxhash64("key", F.lit(turn * 8 + k)).bitwiseAND(F.lit((1 << 62) - 1)) for k in range(orders)]
+    ends = [f(F.col("id").bitwiseXOR(o)).alias(f"end{i}{f.__name__}") for i, o in enumerate(order) for f in (F.min, F.max)]
+    grouped = rows.groupBy(*keys).agg(F.count("*").alias("n"), *ends)
+    found = F.array_distinct(F.array(*[F.col(f"end{i}{f}").bitwiseXOR(o) for i, o in enumerate(order) for f in ("min", "max")]))
+    return grouped.select(*keys, "n", found.alias("hubs"))
 
-    Within a band each text is paired with a few hubs, chosen anew each turn, never with all others.
+
+def _first_candidates(members: DataFrame) -> DataFrame:
+    """Each text with the hub that it shares most bands with: pairs (a, b)."""
+    paired = members.join(_hubs(members, ["key"], 0, 1), "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    best = paired.groupBy("id", "hub").agg(F.count("*").alias("bands")).groupBy("id").agg(F.max_by("hub", F.struct("bands", "hub")).alias("hub"))
+    return best.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _next_candidates(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) that share a band but no class yet.
+
+    Within a band, texts outside its largest class are paired with a few members of that class and a
+    few of each other, never all with all.
     """
-    if classes is None:
-        classed = members.withColumn("class_id", F.col("id"))
-    else:
-        classed = members.join(classes, "id", "left").select("id", "key", F.coalesce("class_id", "id").alias("class_id"))
-    orders = [F.xxhash64("key", F.lit(turn * 8 + k)).bitwiseAND(F.lit((1 << 62) - 1)) for k in range(1 if turn == 0 else 4)]
-    shuffled = [F.col("id").bitwiseXOR(o) for o in orders]
-    ends = [f(x).alias(f"hub{i}") for i, (f, x) in enumerate((f, x) for x in shuffled for f in (F.min, F.max))]
-    mixed = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), *ends).where("low != high")
-    hubs = mixed.select("key", F.array_distinct(F.array(*[F.col(f"hub{i}").bitwiseXOR(orders[i // 2]) for i in range(len(ends))])).alias("hubs"))
-    pairs = classed.join(hubs, "key").select("id", "class_id", F.explode("hubs").alias("hub")).where("id != hub")
-    pairs = pairs.groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).agg(F.count("*").alias("bands"))
-    if classes is None:
-        return pairs.select("a", "b")
-    of = lambda c: classes.select(F.col("id").alias(c), F.col("class_id").alias(f"{c}_class"))
-    known = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    classed = members.join(classes, "id", "left").select("id", "key", F.coalesce("class_id", "id").alias("class_id"))
+    sizes = materialize(_hubs(classed, ["key", "class_id"], turn, 2))
+    largest = sizes.groupBy("key").agg(F.max_by(F.struct("class_id", "hubs"), F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes"))
+    largest = materialize(largest.where("classes > 1").select("key", F.col("main.class_id").alias("main_id"), F.col("main.hubs").alias("hubs")))
+    outside = materialize(classed.join(largest.select("key", "main_id"), "key").where("class_id != main_id").select("id", "key", "class_id"))
+    hubs = largest.select("key", "hubs").union(_hubs(outside, ["key"], turn, 1).select("key", "hubs"))
+    pairs = outside.join(hubs, "key").select("id", "class_id", F.explode("hubs").alias("hub"))
+    pairs = pairs.select("class_id", F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).where("a != b")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("bands"))
+    one = classes.select(F.col("id").alias("a"), F.col("class_id").alias("a_class"))
+    two = classes.select(F.col("id").alias("b"), F.col("class_id").alias("b_class"))
+    known = pairs.join(one, "a", "left").join(two, "b", "left")
     return known.where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b")).select("a", "b")
 
 
@@ -194,19 +208,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     whole = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     wanted = materialize(members.select(F.col("id").alias("doc_id")).distinct())
     sets = materialize(shingle_sets(whole.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
-    links: list[DataFrame] = []
-    classes = None
+    links = [materialize(_similar(materialize(_first_candidates(members)), sets, similarity))]
+    tried = None
     while True:
-        found = materialize(_similar(materialize(_candidates(members, classes, len(links))), sets, similarity))
-        links.append(found)
+        classes = connected_classes(reduce(DataFrame.union, links))
+        pairs = _next_candidates(members, classes, len(links))
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.union(pairs)
+        found = materialize(_similar(pairs, sets, similarity))
         if found.isEmpty():
             break
-        classes = materialize(connected_classes(reduce(DataFrame.union, links)))
-    labels = copies if classes is None else copies.join(classes, "id", "left")
-    labels = labels.select("digest", F.coalesce("class_id", "id").alias("class_id") if classes is not None else F.col("id").alias("class_id"))
-    named = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
+        links.append(found)
+    labels = copies.join(classes, "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(labels, "digest").select(
-        named("doc_id").alias("doc_id"), named("class_id").alias("class_id"), (F.col("doc_id") == F.col("class_id")).alias("kept")
+        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
+        F.when(F.col("class_id") != NO_ID, F.col("class_id")).alias("class_id"),
+        (F.col("doc_id") == F.col("class_id")).alias("kept"),
     )
 
 
