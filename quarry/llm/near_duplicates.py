@@ -10,7 +10,6 @@ of shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -141,41 +140,46 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _hubs(rows: DataFrame, keys: list[str], turn: int, orders: int) -> DataFrame:
-    """A few members of each group, chosen anew each turn: the ends of the group in orders that depend on its key."""
-    order = [F.xxhash64("key", F.lit(turn * 8 + k)).bitwiseAND(F.lit((1 << 62) - 1)) for k in range(orders)]
-    ends = [f(F.col("id").bitwiseXOR(o)).alias(f"end{i}{f.__name__}") for i, o in enumerate(order) for f in (F.min, F.max)]
-    grouped = rows.groupBy(*keys).agg(F.count("*").alias("n"), *ends)
-    found = F.array_distinct(F.array(*[F.col(f"end{i}{f}").bitwiseXOR(o) for i, o in enumerate(order) for f in ("min", "max")]))
-    return grouped.select(*keys, "n", found.alias("hubs"))
+def _hubs(rows: DataFrame, keys: list[str], turn: int) -> DataFrame:
+    """Two members of each group, chosen anew each turn: the ends of the group in an order that depends on its key."""
+    order = F.xxhash64("key", F.lit(turn)).bitwiseAND(F.lit((1 << 62) - 1))
+    ends = F.col("id").bitwiseXOR(order)
+    grouped = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(ends).alias("first"), F.max(ends).alias("last"))
+    return grouped.select(*keys, "n", F.array_distinct(F.array(F.col("first").bitwiseXOR(order), F.col("last").bitwiseXOR(order))).alias("hubs"))
 
 
 def _first_candidates(members: DataFrame) -> DataFrame:
     """Each text with the hub that it shares most bands with: pairs (a, b)."""
-    paired = members.join(_hubs(members, ["key"], 0, 1), "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    paired = members.join(_hubs(members, ["key"], 0), "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
     best = paired.groupBy("id", "hub").agg(F.count("*").alias("bands")).groupBy("id").agg(F.max_by("hub", F.struct("bands", "hub")).alias("hub"))
     return best.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
 def _next_candidates(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) that share a band but no class yet.
+    """More pairs (a, b) that share a band, from the bands that hold several classes.
 
-    Within a band, texts outside its largest class are paired with a few members of that class and a
-    few of each other, never all with all.
+    Within a band, texts outside its largest class are paired with two members of that class and with
+    one of each other, never all with all.
     """
     classed = members.join(classes, "id", "left").select("id", "key", F.coalesce("class_id", "id").alias("class_id"))
-    sizes = materialize(_hubs(classed, ["key", "class_id"], turn, 2))
+    sizes = materialize(_hubs(classed, ["key", "class_id"], turn))
     largest = sizes.groupBy("key").agg(F.max_by(F.struct("class_id", "hubs"), F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes"))
     largest = materialize(largest.where("classes > 1").select("key", F.col("main.class_id").alias("main_id"), F.col("main.hubs").alias("hubs")))
-    outside = materialize(classed.join(largest.select("key", "main_id"), "key").where("class_id != main_id").select("id", "key", "class_id"))
-    hubs = largest.select("key", "hubs").union(_hubs(outside, ["key"], turn, 1).select("key", "hubs"))
-    pairs = outside.join(hubs, "key").select("id", "class_id", F.explode("hubs").alias("hub"))
-    pairs = pairs.select("class_id", F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).where("a != b")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("bands"))
+    outside = materialize(classed.join(largest.select("key", "main_id"), "key").where("class_id != main_id").select("id", "key"))
+    hubs = largest.select("key", "hubs").union(_hubs(outside, ["key"], turn).select("key", F.slice("hubs", 1, 1)))
+    pairs = outside.join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (id, class_id) after more links join some of them."""
     one = classes.select(F.col("id").alias("a"), F.col("class_id").alias("a_class"))
     two = classes.select(F.col("id").alias("b"), F.col("class_id").alias("b_class"))
-    known = pairs.join(one, "a", "left").join(two, "b", "left")
-    return known.where(F.coalesce("a_class", "a") != F.coalesce("b_class", "b")).select("a", "b")
+    between = links.join(one, "a", "left").join(two, "b", "left").select(F.coalesce("a_class", "a").alias("a"), F.coalesce("b_class", "b").alias("b"))
+    merged = connected_classes(between)
+    moved = merged.select(F.col("id").alias("class_id"), F.col("class_id").alias("new_id"))
+    old = classes.join(moved, "class_id", "left").select("id", F.coalesce("new_id", "class_id").alias("class_id"))
+    return materialize(old.union(merged.join(classes, "id", "left_anti")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -208,17 +212,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     whole = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     wanted = materialize(members.select(F.col("id").alias("doc_id")).distinct())
     sets = materialize(shingle_sets(whole.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
-    links = [materialize(_similar(materialize(_first_candidates(members)), sets, similarity))]
-    tried = None
+    tried = materialize(_first_candidates(members))
+    classes = connected_classes(_similar(tried, sets, similarity))
+    turn = 1
     while True:
-        classes = connected_classes(reduce(DataFrame.union, links))
-        pairs = _next_candidates(members, classes, len(links))
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.union(pairs)
+        pairs = materialize(_next_candidates(members, classes, turn).join(tried, ["a", "b"], "left_anti"))
         found = materialize(_similar(pairs, sets, similarity))
         if found.isEmpty():
             break
-        links.append(found)
+        classes, tried, turn = _merge_classes(classes, found), tried.union(pairs), turn + 1
     labels = copies.join(classes, "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(labels, "digest").select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
