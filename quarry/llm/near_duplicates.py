@@ -29,14 +29,14 @@ NO_ID = -(1 << 63)  # stands for a null doc_id while ids are compared
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def scatter(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit integers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_words(pieces: list[str]) -> list[bytes]:
+def hash_words(pieces: list[str]) -> list[bytes]:
     return [np.array([xxhash.xxh3_64_intdigest(w) for w in p.split()], "<u8").tobytes() for p in pieces]
 
 
@@ -55,7 +55,7 @@ def shingles(texts: pa.Array, memo: WordMemo) -> tuple[np.ndarray, np.ndarray, n
     for k in range(WORDS):
         word = np.where(k < sizes[text], padded[first + k], 0)
         hashes = (hashes + word) * _ODD
-    hashes = _mix(hashes)
+    hashes = scatter(hashes)
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(text), bool)
@@ -70,9 +70,9 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, texts:
     winner = np.zeros(texts * PLACES, "u8")
     state, time = hashes.copy(), np.zeros(len(hashes))
     while len(hashes):
-        state = _mix(state + _ODD)
+        state = scatter(state + _ODD)
         time = time - np.log(((state >> np.uint64(12)).astype(float) + 1) / (1 << 52)) / weights
-        place = text * PLACES + (_mix(state ^ _ODD) % np.uint64(PLACES)).astype(np.int64)
+        place = text * PLACES + (scatter(state ^ _ODD) % np.uint64(PLACES)).astype(np.int64)
         np.minimum.at(earliest, place, time)
         first = earliest[place] == time
         winner[place[first]] = hashes[first]
@@ -85,7 +85,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     """A hash for each band of each signature."""
     keys = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(signature), BANDS))
     for k in range(ROWS):
-        keys = _mix(keys * _ODD + signature[:, k::ROWS])
+        keys = scatter(keys * _ODD + signature[:, k::ROWS])
     return keys
 
 
@@ -93,7 +93,7 @@ def sign(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, digest of its set of shingles, and band keys (none for a text without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_hash_words, "<u8")
+        memo = WordMemo(hash_words, "<u8")
         for batch in batches:
             for part in slices(batch, "text", 3_000_000):
                 hashes, text, counts = shingles(texts_of(part), memo)
@@ -111,7 +111,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id and its distinct shingles, as 32-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_hash_words, "<u8")
+        memo = WordMemo(hash_words, "<u8")
         for batch in batches:
             for part in slices(batch, "text", 3_000_000):
                 hashes, text, _ = shingles(texts_of(part), memo)

@@ -26,4 +26,5 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) ->
         yield pa.RecordBatch.from_arrays([pa.array([fit(table)], pa.binary())], ["model"])
 
     columns = sample.columns
-    return sample.repartition(1).mapInArrow(train, "model binary").collect()[0]["model"]
+    models = sample.repartition(1).mapInArrow(train, "model binary").collect()
+    return models[0]["model"] if models else fit(pd.DataFrame(columns=columns))  # Spark runs no task for no rows

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.near_duplicates import hash_words, scatter, shingles
 from quarry.llm.samples import bounded_sample, fit_in_one_task
 from quarry.llm.words import WordMemo, slices, texts_of
 from quarry.session import materialize
@@ -46,6 +47,21 @@ def swap_identities(words: set[str]) -> set[str]:
     return {SWAPS.get(w, w) for w in words}
 
 
+def one_of_each_family(texts: list[str]) -> np.ndarray:
+    """Which texts to learn from so that edited copies of one text do not count as independent evidence.
+
+    A text is left out when its first shingle in any of three orders was that of an earlier text.
+    """
+    hashes, text, _ = shingles(pa.array(texts, pa.string()), WordMemo(hash_words, "<u8"))
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    fresh = np.zeros(len(texts), bool)
+    if len(starts):
+        firsts = np.stack([np.minimum.reduceat(scatter(hashes ^ np.uint64(k)), starts) for k in range(3)])
+        once = [np.isin(np.arange(len(f)), np.unique(f, return_index=True)[1]) for f in firsts]
+        fresh[text[starts]] = np.all(once, axis=0)
+    return fresh
+
+
 def telling_words(texts: list[set[str]], toxic: np.ndarray, least: float = 30.0) -> list[str]:
     """Words whose presence goes with the label by more than chance (likelihood ratio over ``least``)."""
     inside, overall = Counter(), Counter()
@@ -63,13 +79,14 @@ def telling_words(texts: list[set[str]], toxic: np.ndarray, least: float = 30.0)
     return [w for _, w in best[:MAX_WORDS]]
 
 
-def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-4, rounds: int = 400) -> bytes:
-    """Fit word weights to texts and their toxic labels; equal texts count once.
+def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-5, rounds: int = 500) -> bytes:
+    """Fit word weights to texts and their toxic labels; copies count once.
 
     Loss: cross-entropy, plus ``fairness`` times the squared change of the score when identity terms are
     swapped, plus a ridge.  Without both kinds of labels the model is the labels' mean.
     """
     sample = sample.dropna(subset=["text", "toxic"]).drop_duplicates("text").sort_values("text")
+    sample = sample[one_of_each_family(sample["text"].tolist())]
     texts, toxic = [words_of(t) for t in sample["text"]], sample["toxic"].to_numpy(float)
     vocabulary = sorted({*telling_words(texts, toxic), *SWAPS}) if len(texts) else []
     column = {w: i for i, w in enumerate(vocabulary)}
@@ -94,7 +111,7 @@ def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-4
             change *= 2 * fairness / len(mention)
             slope[:-1] += np.bincount(own_col, change[own_row], len(vocabulary)) - np.bincount(other_col, change[other_row], len(vocabulary))
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
-        weights = weights - 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+        weights = weights - 0.3 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
     out = io.BytesIO()
     np.savez(out, vocabulary=np.array(vocabulary, str), weights=weights)
     return out.getvalue()
