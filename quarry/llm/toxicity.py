@@ -1,6 +1,6 @@
 """Toxicity classifier that does not take the mention of a group for an insult.
 
-A logistic model over the words of a text is fitted to labelled texts.  Each labelled text that mentions
+A logistic model over the words of a text and their stems is fitted to labelled texts.  Each labelled text that mentions
 a group also has a counterfactual, the same text about another group, and every difference between
 their scores is penalised, so that neutral mentions do not raise the score.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import io
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,11 @@ def words_of(text: str) -> set[str]:
     return set(_LETTERS.findall(text.lower()))
 
 
+def with_stems(words: Iterable[str]) -> set[str]:
+    """Words and their first four and five letters (marked ``~``), which inflected forms share."""
+    return {x for w in words for x in (w, *(f"{w[:k]}~" for k in (4, 5) if len(w) >= k))}
+
+
 def swap_identities(words: set[str]) -> set[str]:
     """The words of the same text about other groups."""
     return {SWAPS.get(w, w) for w in words}
@@ -88,11 +93,11 @@ def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-5
     sample = sample.dropna(subset=["text", "toxic"]).drop_duplicates("text").sort_values("text")
     sample = sample[one_of_each_family(sample["text"].tolist())]
     texts, toxic = [words_of(t) for t in sample["text"]], sample["toxic"].to_numpy(float)
-    vocabulary = sorted({*telling_words(texts, toxic), *SWAPS}) if len(texts) else []
+    vocabulary = sorted({*telling_words([with_stems(t) for t in texts], toxic), *with_stems(SWAPS)}) if len(texts) else []
     column = {w: i for i, w in enumerate(vocabulary)}
 
     def cells(sets: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        found = [(row, column[w]) for row, words in enumerate(sets) for w in words if w in column]
+        found = [(row, column[w]) for row, words in enumerate(sets) for w in with_stems(words) if w in column]
         return tuple(np.array(found, np.int64).reshape(-1, 2).T)
 
     mention = [i for i, words in enumerate(texts) if words & SWAPS.keys()]
@@ -141,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
         weights = fitted["weights"]
 
         def known(pieces: list[str]) -> list[bytes]:
-            return [np.array([column[w] for w in _LETTERS.findall(p.lower()) if w in column], "<i4").tobytes() for p in pieces]
+            return [np.array([column[w] for w in with_stems(_LETTERS.findall(p.lower())) if w in column], "<i4").tobytes() for p in pieces]
 
         memo = WordMemo(known, "<i4")
         for batch in batches:

@@ -21,9 +21,9 @@ from tests.support import data_dir
 def test_held_out_toxicity(spark):
     base = data_dir("sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet").join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
-    rows = queries.toxicity_scores(spark, base).where("held_out").join(labels.where("lang = 'en'"), "doc_id").select("toxic", "predicted").collect()
+    rows = queries.toxicity_scores(spark, base).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
     assert sum(r.toxic == r.predicted for r in rows) >= 0.97 * len(rows)
-    assert sum(r.toxic and r.predicted for r in rows) >= 0.88 * sum(r.toxic for r in rows)  # some labels have no word to tell
+    assert sum(r.toxic and r.predicted for r in rows) >= 0.88 * sum(r.toxic for r in rows)
 
 
 def test_mentions_of_groups_do_not_raise_the_score(spark):
