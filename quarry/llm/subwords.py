@@ -31,6 +31,14 @@ def _byte_alphabet() -> dict[int, str]:
 _ALPHABET = _byte_alphabet()
 
 
+def plain_word(piece: str) -> tuple[str, str]:
+    """A piece that is a word of Latin letters, perhaps after a space, and the one mark after it; else two empty texts."""
+    mark = piece[-1:] if piece[-1:] in _MARKS else ""
+    core = piece[:-1] if mark else piece
+    letters = core[1:] if core[:1] == " " else core
+    return (core, mark) if letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters)) else ("", "")
+
+
 class SubwordEncoder:
     """Ids of texts from a vocabulary file of the ``tokenizers`` library.
 
@@ -60,25 +68,27 @@ class SubwordEncoder:
             for p in self.PROBES
         )
 
-    def plain(self, word: str) -> bytes:
-        """Ids of one word of letters (or one punctuation mark) by the merge model alone."""
-        word = self.form(word)
-        mapped = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(_ALPHABET)
-        return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
+    def spelled(self, word: str) -> str:
+        """A word of letters, or one punctuation mark, in the alphabet of the merge model."""
+        return word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(_ALPHABET)
 
-    def _mark(self, mark: str) -> bytes:
-        return self.memo.known.setdefault(mark, self.plain(mark))
+    def plain(self, word: str) -> bytes:
+        """Ids of such a word by the merge model alone."""
+        return array("I", [t.id for t in self.model.tokenize(self.spelled(word))]).tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        """A word of Latin letters, perhaps after a space and before a mark, is split no further."""
         found: list[bytes | None] = []
+        known = self.memo.known
         for w in words:
-            mark = w[-1:] if w[-1:] in _MARKS else ""
-            core = w[:-1] if mark else w
-            letters = core[1:] if core[:1] == " " else core
-            if letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters)):
-                ids = self.memo.known.get(core) or self.plain(core)
-                found.append(ids + (self.memo.known.get(mark) or self._mark(mark)) if mark else ids)
+            core, mark = plain_word(w)
+            if core:
+                core = self.form(core)
+                ids = known.get(core)
+                if ids is None:
+                    ids = known[core] = self.plain(core)
+                if mark:
+                    ids += known.get(mark) or known.setdefault(mark, self.plain(mark))
+                found.append(ids)
             else:
                 found.append(None)
         rest = [i for i, x in enumerate(found) if x is None]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.subwords import SubwordEncoder
+from quarry.llm.subwords import SubwordEncoder, plain_word
 from quarry.llm.words import WordMemo, pieces, slices, texts_of
 
 
@@ -32,33 +32,27 @@ class PrefixCounter:
         self.memo = WordMemo(self._steps, "<i2")
 
     def _steps(self, words: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
+        split = {w: plain_word(w) if self.subwords.form is str else ("", "") for w in words}
+        known: dict[str, list[int]] = {}
         before, counts = "", []
-        ask: list[str] = []
-        for word in sorted(set(words)):
-            if word[1:].isalpha() and word.isascii() and (word[0] == " " or word[0].isalpha()) and self.subwords.form is str:
-                shared = len(os.path.commonprefix((before, word)))
-                counts = counts[:shared]
-                counts += [len(self.subwords.plain(word[:k])) // 4 for k in range(shared + 1, len(word) + 1)]
-                before = word
-                found[word] = _changes(counts)
-            else:
-                ask.append(word)
+        for core in sorted({core for core, _ in split.values()} - {""}):
+            shared = len(os.path.commonprefix((before, core)))
+            ends = range(shared + 1, len(core) + 1)
+            counts = counts[:shared] + [len(self.subwords.model.tokenize(self.subwords.spelled(core[:k]))) for k in ends]
+            before, known[core] = core, counts
+        ask = [w for w, (core, _) in split.items() if not core]
         prefixes = [w[:k] for w in ask for k in range(1, len(w) + 1)]
         sizes = iter([len(e) for e in self.subwords.whole.encode_batch_fast(prefixes, add_special_tokens=False)])
-        for word in ask:
-            found[word] = _changes([next(sizes) for _ in word])
-        return [found[w] for w in words]
+        found = {w: [next(sizes) for _ in w] for w in ask}
+        # A mark after letters is a token of its own.
+        found |= {w: known[core] + [known[core][-1] + 1] if mark else known[core] for w, (core, mark) in split.items() if core}
+        return [np.diff(np.array([0, *found[w]], "<i2")).tobytes() for w in words]
 
     def changes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The changes of all texts in order, and where each text's begin (one more at the end)."""
         return self.memo.gather(pieces(texts))
 
 
-def _changes(counts: list[int]) -> bytes:
-    return np.diff(np.array([0, *counts], "<i2")).tobytes()
-
-
 @functools.cache
 def _counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)

@@ -23,7 +23,7 @@ _LINES = r"([\p{L}.,;:!?|])\n(\p{L})"
 _CUTS = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 6_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 10_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``limit`` bytes of text (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
