@@ -14,8 +14,9 @@ MISSING_MARKERS = [
     "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# A plain decimal literal: optional sign, digits, optional fraction (or a bare fraction).
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal literal: optional sign, digits, optional fraction (or a bare fraction), and
+# nothing after it (``$`` would also match before a final line break).
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip(col: Column | str) -> Column:

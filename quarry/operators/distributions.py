@@ -41,8 +41,7 @@ def histogram(long: DataFrame, by: str = "metric", value: str = "value", bins: i
         # Edge i of bins + 1 evenly spaced edges; the last one is exactly the range maximum.
         return F.when(i >= F.lit(bins), F.col("_hi")).otherwise(F.col("_lo") + i.cast("double") * F.col("_w"))
 
-    # One stats row per group: a handful of rows, so it is broadcast to the value rows.
-    joined = vals.join(F.broadcast(stats), by)
+    joined = vals.join(stats, by)
     guess = F.least(F.greatest(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")), F.lit(0)), F.lit(bins - 1))
     b0 = guess.cast("int")
     # Correct the arithmetic guess against the actual edges, as the bin rule is stated on them.
@@ -79,8 +78,7 @@ def box_stats(long: DataFrame, by: Sequence[str] = (), value: str = "value") ->
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"),
     )
     v = F.col(value)
-    # fences has one row per group and the groups are few (metrics, segments): broadcast.
-    tails = vals.join(F.broadcast(fences), keys).groupBy(*keys).agg(
+    tails = vals.join(fences, keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("_wlo"),
         F.max(F.when(v <= F.col("_hf"), v)).alias("_whi"),
         F.count_if((v < F.col("_lf")) | (v > F.col("_hf"))).alias("n_outliers"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import lasting_path
 from quarry.sources.tables import read_table
 
 LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
@@ -56,5 +56,5 @@ def ingest_lines(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def retail_lines_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "retail-lines")
+    out_dir = out_dir or lasting_path(spark, "retail-lines", base)
     return ingest_lines(read_table(spark, base, "purchase_lines"), out_dir)

@@ -1,7 +1,7 @@
 """Whole jobs: raw tables in, result tables written, the headline table returned.
 
-Each job writes its outputs under ``out_dir`` (default: a fresh folder under the cluster's
-shared checkpoint folder) with ``overwrite``, so rerunning on the same input rewrites the same
+Each job writes its outputs under ``out_dir`` (default: the job's lasting folder below the
+cluster's shared one) with ``overwrite``, so rerunning on the same input rewrites the same
 tables.  Intermediate tables that several outputs derive from are written first and read back,
 which both guarantees that every output sees the same rows and cuts lineage for recovery.
 """
@@ -16,7 +16,7 @@ from quarry.operators.profiling import correlation_matrix, describe_numeric, nul
 from quarry.operators.ranking import period_growth
 from quarry.operators.scoring import rfm_segments
 from quarry.plans import outcome, rfm, sales, store, survey
-from quarry.session import materialize, scratch_path
+from quarry.session import materialize, lasting_path
 from quarry.sources.tables import STORE_TABLES, load_tables, read_table
 
 
@@ -34,7 +34,7 @@ def rfm_segmentation(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def rfm_segmentation_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "rfm-job")
+    out_dir = out_dir or lasting_path(spark, "rfm-job", base)
     return rfm_segmentation(read_table(spark, base, "purchase_lines"), out_dir)
 
 
@@ -55,7 +55,7 @@ def sales_report(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def sales_report_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "sales-job")
+    out_dir = out_dir or lasting_path(spark, "sales-job", base)
     return sales_report(read_table(spark, base, "order_lines"), out_dir)
 
 
@@ -71,7 +71,7 @@ def outcome_analysis(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def outcome_analysis_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "outcome-job")
+    out_dir = out_dir or lasting_path(spark, "outcome-job", base)
     return outcome_analysis(read_table(spark, base, "passengers"), out_dir)
 
 
@@ -85,7 +85,7 @@ def survey_insights(raw: DataFrame, qs: DataFrame, out_dir: str) -> DataFrame:
 
 
 def survey_insights_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "survey-job")
+    out_dir = out_dir or lasting_path(spark, "survey-job", base)
     return survey_insights(read_table(spark, base, "survey_responses"), read_table(spark, base, "survey_questions"), out_dir)
 
 
@@ -101,7 +101,7 @@ def store_report(frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def store_report_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "store-job")
+    out_dir = out_dir or lasting_path(spark, "store-job", base)
     return store_report(load_tables(spark, base, STORE_TABLES, register=True), out_dir)
 
 
@@ -128,7 +128,7 @@ def rfm_segments_upsert(spark: SparkSession, base: str, out_dir: str | None = No
     Run 1 uses lines before the median calendar day of all invoice times; run 2 uses all lines.
     Each merge writes a new version folder; merging run 2 a second time changes nothing.
     """
-    out_dir = out_dir or scratch_path(spark, "rfm-upsert")
+    out_dir = out_dir or lasting_path(spark, "rfm-upsert", base)
     lines = read_table(spark, base, "purchase_lines")
     run1 = _segment_run(lines.where(F.col("invoice_date") < rfm.median_day(lines).cast("timestamp_ntz")))
     v1 = _write(run1, f"{out_dir}/v1")

@@ -20,10 +20,12 @@ from quarry.plans import outcome
 CATEGORICAL = ["sex", "embarked", "title"]
 NUMERIC = ["pclass", "age", "sib_sp", "parch", "fare", "family_size", "has_cabin"]
 HOLDOUT_MODULUS = 5
+# Titles come from free text: all but the usual ones count as one, so that the model's size is fixed.
+USUAL_TITLES = ["Mr", "Mrs", "Miss", "Master"]
 
 
 def survival_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     imputer = Imputer(inputCols=["fare_d", "age_d"], outputCols=["fare_f", "age_f"], strategy="median")
@@ -33,13 +35,13 @@ def survival_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
 
 
 def _prepare(features: DataFrame) -> DataFrame:
     return features.select(
         "passenger_id", F.col("survived").cast("double").alias("label"),
-        *[F.col(c).cast("string").alias(c) for c in CATEGORICAL],
+        "sex", "embarked", F.when(F.col("title").isin(USUAL_TITLES), F.col("title")).when(F.col("title").isNotNull(), "Rare").alias("title"),
         *[F.col(c).cast("double").alias(f"{c}_d") for c in NUMERIC],
     )
 

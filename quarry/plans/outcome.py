@@ -49,14 +49,15 @@ def passengers_frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS["passengers"])
 
 
+def port_imputed_from(df: DataFrame) -> DataFrame:
+    """Missing port filled by the most common port."""
+    return df.withColumn("embarked", F.coalesce(F.col("embarked"), mode_value(df, "embarked").scalar()))
+
+
 def imputed_from(df: DataFrame) -> DataFrame:
     """Missing age filled by the exact median age, missing port by the most common port."""
     median_age = exact_quantiles(df, "age", {"median": 0.5}).select("median").scalar()
-    top_port = mode_value(df, "embarked").scalar()
-    return df.withColumns({
-        "age": F.coalesce(F.col("age").cast("double"), median_age),
-        "embarked": F.coalesce(F.col("embarked"), top_port),
-    })
+    return port_imputed_from(df).withColumn("age", F.coalesce(F.col("age").cast("double"), median_age))
 
 
 def features_from(imputed: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def outcome_describe_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcome_rates(spark: SparkSession, base: str) -> DataFrame:
-    return rates_from(enriched(spark, base))
+    return rates_from(features_from(port_imputed_from(passengers(spark, base))))
 
 
 def outcome_rate_sex_class(spark: SparkSession, base: str) -> DataFrame:

@@ -200,40 +200,19 @@ def rfm_scores_approx(spark: SparkSession, base: str) -> DataFrame:
     return approx_scores_from(metrics_from(retail_lines(spark, base)))
 
 
-def approx_distinct_by(
-    df: DataFrame,
-    keys: list[str],
-    targets: dict[str, str],
-    relative_sd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Approximate distinct counts per group, exact for small groups.
-
-    Every group gets a HyperLogLog++ estimate (a fixed-size sketch per group and partition, so
-    a group holding a large share of rows costs no more memory than a small one).  Groups whose
-    estimate for any target is under ``exact_below`` are then recounted exactly: only their
-    rows take part in a second, exact distinct count, whose size the threshold bounds.
-    ``targets`` maps output column to input column; null keys form their own group.
+def approx_distinct_by(df: DataFrame, keys: list[str], targets: dict[str, str], log_entries: int = 14) -> DataFrame:
+    """Approximate distinct counts per group in one pass.
+
+    Every group has a theta sketch per target.  A sketch keeps up to ``2 ** log_entries`` hashes,
+    so counts up to there are exact and larger ones have a standard error under one percent; a
+    group holding a large share of rows costs no more memory than a small one.  ``targets`` maps
+    output column to input column; null keys form their own group, null values are not counted.
     """
-    approx = df.groupBy(*keys).agg(*[
-        F.approx_count_distinct(src, relative_sd).alias(out) for out, src in targets.items()
-    ])
-    is_small = None
-    for out in targets:
-        cond = F.col(out) < exact_below
-        is_small = cond if is_small is None else (is_small | cond)
-    small = approx.where(is_small).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    match = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact = (
-        df.join(small, match, "left_semi")
-        .groupBy(*keys)
-        .agg(*[F.count_distinct(src).alias(f"_exact_{out}") for out, src in targets.items()])
-    )
-    exact_keys = exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], *[f"_exact_{o}" for o in targets])
-    back = [approx[k].eqNullSafe(exact_keys[f"_e_{k}"]) for k in keys]
-    return approx.join(exact_keys, back, "left").select(
-        *keys, *[F.coalesce(F.col(f"_exact_{o}"), F.col(o)).cast("bigint").alias(o) for o in targets]
-    )
+    counts = [
+        F.coalesce(F.round(F.theta_sketch_estimate(F.theta_sketch_agg(src, log_entries))), F.lit(0)).cast("bigint").alias(out)
+        for out, src in targets.items()
+    ]
+    return df.groupBy(*keys).agg(*counts)
 
 
 def distinct_customers_approx_from(lines: DataFrame) -> DataFrame:

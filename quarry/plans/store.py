@@ -1,7 +1,7 @@
 """Music-store sales reports: best sellers, revenue by country and month, catalog checks.
 
 Catalog tables (tracks, albums, artists) have a fixed size whatever the sales volume, so they
-are broadcast; invoices, customers and invoice lines grow with the business and are joined
+are small enough to be broadcast, which Spark decides by their size; invoices, customers and invoice lines grow with the business and are joined
 with shuffles chosen by Spark.  Aggregates are computed before joining the catalog wherever the
 result is keyed by track, so the shuffle carries one partial row per track and task instead
 of every line, and a track that appears on a large share of lines is combined map-side.
@@ -39,7 +39,7 @@ def _line_amount() -> F.Column:
 def top_products_from(lines: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
     """The k tracks with most units (lines of unknown tracks drop out), ties by track id."""
     units = lines.groupBy("track_id").agg(F.sum("quantity").alias("units"))
-    named = units.join(F.broadcast(tracks.select("track_id", F.col("name").alias("product"))), "track_id")
+    named = units.join(tracks.select("track_id", F.col("name").alias("product")), "track_id")
     return top_k(named, [F.col("units").desc(), F.col("track_id").asc()], k).select(
         "rank", "track_id", "product", F.col("units").cast("bigint")
     )
@@ -86,7 +86,7 @@ def top_tracks_with_artist_from(
         .join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
         .select("track_id", "track", "artist")
     )
-    ranked = top_k(per_track.join(F.broadcast(catalog), "track_id"),
+    ranked = top_k(per_track.join(catalog, "track_id"),
                    [F.col("revenue").desc(), F.col("track_id").asc()], k)
     return ranked.select("rank", "track_id", "artist", "track", F.col("units").cast("bigint"), "revenue")
 
@@ -100,7 +100,7 @@ def best_seller_by_country_from(
     )
     per_pair = (
         lines.select("invoice_id", "track_id", _line_amount().alias("_amount"))
-        .join(F.broadcast(tracks.select("track_id", F.col("name").alias("track"))), "track_id")
+        .join(tracks.select("track_id", F.col("name").alias("track")), "track_id")
         .join(invoice_country, "invoice_id")
         .groupBy("country", "track_id", "track")
         .agg(F.sum("_amount").cast(_MONEY).alias("revenue"))
@@ -202,10 +202,9 @@ def store_customer_rfm(spark: SparkSession, base: str) -> DataFrame:
 def country_customers_approx_from(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per customer country and month.
 
-    Invoices are first reduced to distinct (customer, month) pairs, so the join to customers
-    carries at most one row per customer and month whatever the invoice volume.
+    Each group keeps a sketch of bounded size, so repeated invoices need no removal beforehand.
     """
-    pairs = invoices.select("customer_id", F.date_format("invoice_date", "yyyy-MM").alias("month")).distinct()
+    pairs = invoices.select("customer_id", F.date_format("invoice_date", "yyyy-MM").alias("month"))
     joined = pairs.join(customers.select("customer_id", "country"), "customer_id")
     return approx_distinct_by(joined, ["country", "month"], {"customers": "customer_id"})
 

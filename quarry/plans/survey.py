@@ -23,30 +23,25 @@ from quarry.operators.multiselect import (
 )
 from quarry.operators.profiling import null_counts
 from quarry.operators.ranking import add_row_id, global_rank, rank_by, top_k
+from quarry.session import lasting_path
 from quarry.sources.tables import SCHEMAS, read_table
 
 # Whole-value, case-sensitive recodes of spelling variants, per question.
 GENDER_MAP = {
     "Man": "Male",
     "Woman": "Female",
-    "Prefer not to say": "Prefer not to say",
     "Prefer to self-describe": "Prefer not to say",
     "Non-binary, genderqueer, or gender non-conforming": "Nonbinary",
 }
 COUNTRY_MAP = {
     "Viet Nam": "Vietnam",
     "vietnam": "Vietnam",
-    "China": "China",
     "People's Republic of China": "China",
     "Republic of China": "China",
-    "Hong Kong": "Hong Kong",
     "Hong Kong (S.A.R)": "Hong Kong",
-    "United States": "United States",
     "United States of America": "United States",
     "UK": "United Kingdom",
     "Iran, Islamic Republic of...": "Iran",
-    "Iran": "Iran",
-    "South Korea": "South Korea",
     "Republic of Korea": "South Korea",
 }
 DEGREE_MAP = {
@@ -139,8 +134,7 @@ def codebook_labels_from(qs: DataFrame) -> DataFrame:
 def usage_from(clean: DataFrame, qs: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Respondents per option column with its codebook label, ranked by n then column name."""
     counts = option_counts(clean, cols)
-    # The codebook is a fixed-size catalog of questions: broadcast.
-    labels = F.broadcast(qs.select(F.col("code").alias("column_name"), last_segment("question", " - ").alias("label")))
+    labels = qs.select(F.col("code").alias("column_name"), last_segment("question", " - ").alias("label"))
     labelled = counts.join(labels, "column_name", "left")
     return rank_by(labelled, [], [F.col("n").desc(), F.col("column_name").asc()]).select(
         "column_name", "label", "n", "rank"
@@ -153,8 +147,11 @@ def survey_recoded(spark: SparkSession, base: str) -> DataFrame:
     return recoded_from(responses(spark, base)).select(*OUTPUT_COLUMNS)
 
 
-def survey_clean(spark: SparkSession, base: str) -> DataFrame:
-    return clean_rows(spark, base, with_ids=True).select(*CLEAN_COLUMNS)
+def survey_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the analysable rows with all multi-select columns; return their single-choice answers."""
+    path = f"{out_dir or lasting_path(spark, 'survey', base)}/clean_responses"
+    clean_rows(spark, base, with_ids=True).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
 def survey_completion(spark: SparkSession, base: str) -> DataFrame:

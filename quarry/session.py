@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+# Raised when tables or stream state of lasting folders change their layout.
+STATE_VERSION = 1
+
+
 def build_session(master: str | None = None, app_name: str = "quarry", conf: dict | None = None) -> SparkSession:
     """Return a session with the settings above; an explicit ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
@@ -51,6 +56,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where results and state of ``purpose`` over ``source`` stay from one run to the next.
+
+    It lies below the shared folder that spark.checkpoint.dir names, and depends on nothing but the
+    two arguments, so a rerun replaces its tables and a restarted stream goes on where it stopped.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder instead")
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/quarry/{purpose}-v{STATE_VERSION}-{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for reuse by several later plans.
 

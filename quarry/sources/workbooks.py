@@ -27,6 +27,9 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
+# Column of the cells beyond the named ones.
+SURPLUS = "surplus_cells"
+
 
 def _column_index(letters: str) -> int:
     n = 0
@@ -90,13 +93,15 @@ def read_workbooks(
     """All rows of the first sheet of every workbook under ``path`` as text columns.
 
     ``columns`` names the sheet's columns in order (header rows are ordinary rows here; see
-    ``promote_headers``).  Returns ``source_file``, ``source_row`` and the named columns.
+    ``promote_headers``).  Returns ``source_file``, ``source_row``, the named columns and
+    ``surplus_cells``, the cells to their right (an empty array if there are none).
     """
     columns = list(columns)
     markers = set(na_values)
     schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in columns]
+        + [T.StructField(SURPLUS, T.ArrayType(T.StringType()))]
     )
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,8 +109,9 @@ def read_workbooks(
             for file_path, content in zip(batch["path"], batch["content"]):
                 out = []
                 for row_no, cells in decode_first_sheet(bytes(content)):
-                    cells = (cells + [None] * len(columns))[: len(columns)]
-                    out.append([file_path, row_no] + [None if v is None or v in markers else v for v in cells])
+                    cells = [None if v is None or v in markers else v for v in cells]
+                    named = (cells + [None] * len(columns))[: len(columns)]
+                    out.append([file_path, row_no, *named, cells[len(columns) :]])
                 yield pd.DataFrame(out, columns=schema.fieldNames())
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
@@ -119,7 +125,7 @@ def promote_headers(rows: DataFrame, header_rows: int = 2) -> tuple[DataFrame, D
     codebook has one row per (code, question) pair as found in the workbooks (distinct), and
     the data rows are those below the header rows.
     """
-    value_cols = [c for c in rows.columns if c not in ("source_file", "source_row")]
+    value_cols = [c for c in rows.columns if c not in ("source_file", "source_row", SURPLUS)]
     header = rows.where(F.col("source_row") <= header_rows)
     codes = header.where(F.col("source_row") == 1).select(
         "source_file", F.posexplode(F.array(*value_cols)).alias("pos", "code"))

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import add_days, elapsed_days
 from quarry.plans.ingest import split_lines
-from quarry.session import scratch_path
+from quarry.session import lasting_path
 from quarry.sources.tables import SCHEMAS
 
 
@@ -26,14 +26,12 @@ def table_glob(base: str, name: str) -> str:
 
     A pattern (rather than a plain path) lets the file source treat a single file as input.
     """
-    return f"{base.rstrip('/')}/{name}.parquet*"
+    return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    """Files of a table as they arrive, at most ``max_files`` (default 1,000) in one batch."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files or 1000).parquet(source)
 
 
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -57,8 +55,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Current rows of an update-mode log: for each key, the row of its latest batch."""
     log = spark.read.parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
 
 
 # ---------------------------------------------------------------- validated lines
@@ -75,7 +74,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, max_file
 
 
 def retail_lines_stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "retail-lines-stream")
+    out_dir = out_dir or lasting_path(spark, "retail-lines-stream", base)
     return ingest_lines_stream(spark, table_glob(base, "purchase_lines"), out_dir)
 
 
@@ -112,7 +111,7 @@ def rfm_metrics_stream_from(spark: SparkSession, source: str, out_dir: str, max_
 
 
 def rfm_metrics_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "rfm-stream")
+    out_dir = out_dir or lasting_path(spark, "rfm-stream", base)
     return rfm_metrics_stream_from(spark, table_glob(base, "purchase_lines"), out_dir)
 
 
@@ -136,5 +135,5 @@ def monthly_revenue_stream_from(spark: SparkSession, source: str, out_dir: str,
 
 
 def store_revenue_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or scratch_path(spark, "store-revenue-stream")
+    out_dir = out_dir or lasting_path(spark, "store-revenue-stream", base)
     return monthly_revenue_stream_from(spark, table_glob(base, "store_invoices"), out_dir)

@@ -1,5 +1,6 @@
 """Jobs rerun cleanly; streams resume and accept late rows; the model beats a simple rule."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -35,16 +36,23 @@ def test_ingest_rerun_does_not_duplicate(spark, base):
 def test_lines_stream_resumes_with_late_rows(spark, base):
     folder = _stage(spark, base, "purchase_lines", "invoice_date")
     out = tempfile.mkdtemp(prefix="lines-stream-")
-    source = f"{folder}/*/*.parquet"
-    # First run sees only wave 1 (older rows not there yet); the restart picks up wave 2.
-    incremental.ingest_lines_stream(spark, f"{folder}/wave1/*.parquet", out, max_files=1)
-    got = incremental.ingest_lines_stream(spark, f"{folder}/wave1/*.parquet", out, max_files=1)
-    assert got.count() == ingest.split_lines(spark.read.parquet(f"{folder}/wave1"))[0].count()
-    out2 = tempfile.mkdtemp(prefix="lines-stream-")
-    incremental.ingest_lines_stream(spark, source, out2, max_files=2)
-    again = incremental.ingest_lines_stream(spark, source, out2, max_files=2)
-    batch = ingest.split_lines(read_table(spark, base, "purchase_lines"))[0]
-    assert _rows(again) == _rows(batch)
+    first = incremental.ingest_lines_stream(spark, f"{folder}/wave1/*.parquet", out, max_files=1)
+    assert _rows(first) == _rows(ingest.split_lines(spark.read.parquet(f"{folder}/wave1"))[0])
+    before = set(os.listdir(f"{out}/lines"))
+    # The restart sees older rows that came later, and adds them without reading the first files again.
+    again = incremental.ingest_lines_stream(spark, f"{folder}/*/*.parquet", out, max_files=2)
+    assert _rows(again) == _rows(ingest.split_lines(read_table(spark, base, "purchase_lines"))[0])
+    added = [spark.read.parquet(f"{out}/lines/{x}").count() for x in set(os.listdir(f"{out}/lines")) - before if x.startswith("batch_id")]
+    assert sum(added) == ingest.split_lines(spark.read.parquet(f"{folder}/wave2"))[0].count()
+
+
+def test_default_folders_last(spark, base):
+    """A second call without a folder of its own leaves one table with the same rows."""
+    for job in (ingest.retail_lines_ingest, incremental.retail_lines_stream_ingest):
+        first = job(spark, base)
+        rows, folders = _rows(first), {os.path.dirname(f) for f in first.inputFiles()}
+        second = job(spark, base)
+        assert _rows(second) == rows and {os.path.dirname(f) for f in second.inputFiles()} == folders
 
 
 def test_rfm_stream_matches_batch_after_late_rows(spark, base):

@@ -95,3 +95,16 @@ def test_distinct_approx_close_to_exact(spark, base):
     for country, month, cust, inv in rows:
         for est, true in zip(got[(country, month)], (cust, inv)):
             assert est == true if true < 100 else abs(est - true) <= 0.05 * true
+
+
+def test_distinct_approx_at_every_size(spark):
+    from pyspark.sql import functions as F
+
+    sizes = {"a": 1, "b": 50, "c": 99, "d": 100_000}
+    rows = spark.sql("select 'f' as k, cast(null as bigint) as v")
+    for k, n in sizes.items():
+        rows = rows.union(spark.range(n).select(F.lit(k), F.col("id") * 7919))
+    got = {r.k: r.n for r in rfm.approx_distinct_by(rows.union(rows), ["k"], {"n": "v"}).collect()}
+    assert got.pop("f") == 0
+    for k, n in sizes.items():
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n

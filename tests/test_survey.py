@@ -14,19 +14,41 @@ def test_matches_reference(spark, base, name):
     assert_same(getattr(survey, name)(spark, base), survey.REFERENCE_SQL[name], base)
 
 
-def test_every_survey_analysis_runs(spark, base):
-    for name in ["survey_experience_values", "survey_label_codes", "survey_top_selectors", "survey_top_notebook_users",
-                 "survey_value_by_column", "survey_ide_by_gender", "survey_language_trend", "survey_experience_trend",
-                 "survey_notebook_by_role", "survey_language_by_country", "survey_breadth_by_experience",
-                 "survey_null_profile"]:
-        rows = getattr(survey, name)(spark, base).collect()
-        assert rows, name
+@pytest.fixture(scope="module")
+def clean(spark, base):
+    return survey.clean_rows(spark, base, with_ids=True).toPandas()
+
+
+def _top(counts, k):
+    return [key for key, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k]]
+
+
+@pytest.mark.parametrize(("name", "prefix", "by", "k"), [("survey_ide_by_gender", "q9", "q2", 8), ("survey_language_trend", "q7", "year", 5)])
+def test_crosstabs_brute_force(spark, base, clean, name, prefix, by, k):
+    cols = [c for c in clean.columns if c.startswith(f"{prefix}_") and not c.endswith("_other")]
+    long = clean.melt([by], cols, value_name="value").dropna(subset=["value", by])
+    kept = long[long["value"].isin(_top(long["value"].value_counts().to_dict(), k))]
+    expect = sorted(sorted((str(v), str(b), str(n))) for (v, b), n in kept.groupby(["value", by]).size().items())
+    assert sorted(sorted(map(str, r)) for r in getattr(survey, name)(spark, base).collect()) == expect
+
+
+def test_value_lists_brute_force(spark, base, clean):
+    values = {None if v is None else v.strip() for v in clean["q6"]}
+    assert {r.experience for r in survey.survey_experience_values(spark, base).collect()} == values
+    codes = {(q, v): i for q in ("q1", "q2", "q3", "q4", "q5") for i, v in enumerate(sorted(clean[q].dropna().unique()))}
+    assert {(r.question, r.value): r.code for r in survey.survey_label_codes(spark, base).collect()} == codes
+
+
+def test_clean_responses_are_written_in_full(spark, base, clean, tmp_path):
+    returned = survey.survey_clean(spark, base, str(tmp_path)).count()
+    written = spark.read.parquet(f"{tmp_path}/clean_responses")
+    assert written.count() == returned == len(clean) and set(clean.columns) <= set(written.columns)
 
 
 def test_strip_and_number_rules(spark):
     from quarry.functions.text import null_markers, strip, to_number
 
-    df = spark.createDataFrame([(" 3-5 years ", "12d"), ("\t1-2 years", "120.5"), ("None", "NaN"), ("", "-3")],
+    df = spark.createDataFrame([(" 3-5 years ", "300\n"), ("\t1-2 years", "120.5"), ("None", "NaN"), ("", "-3")],
                                "a string, b string")
     got = df.select(strip("a").alias("s"), null_markers("a").alias("m"), to_number("b").alias("n")).collect()
     assert [r.s for r in got] == ["3-5 years", "1-2 years", "None", ""]

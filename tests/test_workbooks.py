@@ -65,4 +65,6 @@ def test_workbooks_round_trip(spark):
         for name, rs in data.items() for i, row in enumerate(rs)
     )
     assert got == expect
+    narrow = read_workbooks(spark, folder, ["q1"]).where("source_row = 3 and q1 = '18-21'").collect()
+    assert [(r.q1, r.surplus_cells) for r in narrow] == [("18-21", ["Man", "Viet Nam"])]  # no cell is lost
     assert sorted(tuple(r) for r in book.collect()) == sorted(zip(codes, texts))
