@@ -27,19 +27,26 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     ).select("_r.*")
 
 
-def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """Numeric columns in schema order, minus those the caller marks categorical."""
+def as_category(df: DataFrame, *cols: str) -> DataFrame:
+    """Mark columns, in their metadata, as categories even if their values are numbers."""
+    for c in cols:
+        df = df.withMetadata(c, {"category": True})
+    return df
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Numeric columns in schema order, without those marked as categories."""
     return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in set(exclude)]
+            if isinstance(f.dataType, T.NumericType) and not f.metadata.get("category")]
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """n, mean, sample deviation, min, exact quartiles and max per numeric column.
+def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """n, mean, sample deviation, min, exact quartiles and max per numeric column (default: all).
 
     Moments come from one aggregate; quartiles from one exact order-statistics pass over the
     stacked (column, value) table.  sd is null when n < 2.
     """
-    cols = list(cols)
+    cols = list(cols or numeric_columns(df))
     moments = df.agg(*[
         F.struct(
             F.count(c).cast("bigint").alias("n"), F.avg(F.col(c).cast("double")).alias("mean"),
@@ -80,15 +87,15 @@ def top_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select("column_name", "n", "unique", F.col("_b.v").alias("top"), (-F.col("_b.neg")).cast("bigint").alias("freq"))
 
 
-def describe_all(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """One row per column: n for all; moments and quartiles for ``numeric``; distinct count,
+def describe_all(df: DataFrame) -> DataFrame:
+    """One row per column: n for all; moments and quartiles for numeric ones; distinct count,
     top value and frequency for the others.
 
     Three passes over the data whatever the width: moments, exact quartiles and the grouped
     value counts.  The per-column results are tiny and are joined onto the list of column names,
     so a column that is entirely null still gets its row (n = 0).
     """
-    numeric = list(numeric)
+    numeric = numeric_columns(df)
     others = [c for c in df.columns if c not in set(numeric)]
     names = df.sparkSession.range(1).select(
         F.posexplode(F.array(*[F.lit(c) for c in df.columns])).alias("_pos", "column_name")
@@ -114,13 +121,13 @@ def describe_all(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     )
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair (diagonal included) over rows where both are present.
+def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Pearson r for every ordered pair of numeric columns (diagonal included) over rows where both are present.
 
     Null when fewer than two such rows or a column is constant over them (``corr`` would fail
     with a division by zero under ANSI mode).  All pairs are one aggregate pass.
     """
-    cols = list(cols)
+    cols = list(cols or numeric_columns(df))
     aggs = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

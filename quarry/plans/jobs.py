@@ -63,10 +63,10 @@ def outcome_analysis(raw: DataFrame, out_dir: str) -> DataFrame:
     """Features table plus every profile and rate table, all from the same written rows."""
     enriched = _write(outcome.features_from(outcome.imputed_from(raw)), f"{out_dir}/enriched")
     _write(null_counts(enriched), f"{out_dir}/null_counts")
-    _write(describe_numeric(enriched, outcome.NUMERIC), f"{out_dir}/describe_numeric")
+    _write(describe_numeric(enriched), f"{out_dir}/describe_numeric")
     _write(outcome.rates_from(enriched), f"{out_dir}/survival_rates")
     _write(outcome.rate_grid_from(enriched), f"{out_dir}/survival_rate_sex_class")
-    _write(correlation_matrix(enriched, outcome.NUMERIC), f"{out_dir}/correlation")
+    _write(correlation_matrix(enriched), f"{out_dir}/correlation")
     return _write(enriched.select(*outcome.FEATURE_COLUMNS), f"{out_dir}/features")
 
 

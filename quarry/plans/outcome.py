@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.logic import band, present_flag, recode
 from quarry.functions.text import extract_token, money_label
 from quarry.operators.aggregate import domain_grid, mode_value
-from quarry.operators.profiling import correlation_matrix, describe_all, describe_numeric, null_counts
+from quarry.operators.profiling import as_category, correlation_matrix, describe_all, describe_numeric, null_counts
 from quarry.operators.quantiles import exact_quantiles
 from quarry.sources.tables import read_table
 
@@ -28,7 +28,7 @@ TITLE_PATTERN = r" ([A-Za-z]+)\."
 FAMILY_RULES = [("==", 1, "Single"), ("<=", 4, "Small")]
 FAMILY_DEFAULT = "Large"
 
-# Numeric passenger columns; the class is a category and is profiled as one.
+# The columns that numeric profiles cover, as the reference SQL below lists them.
 NUMERIC = ["passenger_id", "survived", "age", "sib_sp", "parch", "fare", "family_size", "has_cabin"]
 RATE_DIMENSIONS = ["sex", "pclass", "embarked", "title", "family_group"]
 
@@ -61,9 +61,9 @@ def imputed_from(df: DataFrame) -> DataFrame:
 
 
 def features_from(imputed: DataFrame) -> DataFrame:
-    """Imputed rows plus title, family size and group, cabin flag and fare label."""
+    """Imputed rows plus title, family size and group, cabin flag and fare label; the class is a category."""
     size = (F.col("sib_sp") + F.col("parch") + F.lit(1)).cast("int")
-    return imputed.withColumns({
+    return as_category(imputed, "pclass").withColumns({
         "title": recode(extract_token("name", TITLE_PATTERN), TITLE_MAP),
         "family_size": size,
         "family_group": band(size, FAMILY_RULES, FAMILY_DEFAULT),
@@ -121,11 +121,11 @@ def outcome_null_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcome_describe_numeric(spark: SparkSession, base: str) -> DataFrame:
-    return describe_numeric(enriched(spark, base), NUMERIC)
+    return describe_numeric(enriched(spark, base))
 
 
 def outcome_describe_all(spark: SparkSession, base: str) -> DataFrame:
-    return describe_all(enriched(spark, base), NUMERIC)
+    return describe_all(enriched(spark, base))
 
 
 def outcome_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -137,7 +137,7 @@ def outcome_rate_sex_class(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcome_correlation(spark: SparkSession, base: str) -> DataFrame:
-    return correlation_matrix(enriched(spark, base), NUMERIC)
+    return correlation_matrix(enriched(spark, base))
 
 
 # Reference SQL (DuckDB dialect) over views named like the input tables, used by the tests.

@@ -85,18 +85,23 @@ def questions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "survey_questions")
 
 
+def answers(raw: DataFrame, *codes: str) -> DataFrame:
+    """Where each row comes from, its year, and the answers to the questions ``codes`` (all options of a multi-select)."""
+    wanted = [c for c in raw.columns if c.startswith("q") and c.split("_")[0] in codes]
+    return raw.select("source_file", "source_row", "year", *wanted)
+
+
 def recoded_from(raw: DataFrame, with_ids: bool = True) -> DataFrame:
     """All columns plus ``id``: repeats dropped, markers nulled, numbered, variants recoded.
 
-    Rows with the same workbook and row number are copies, so duplicates are dropped on that
-    key (a hash aggregate that collapses copies map-side) rather than on every column.
-    Numbering costs a range shuffle and a checkpoint write; tallies that never look at ``id``
-    pass ``with_ids=False`` and skip it (the rows are the same either way).
+    Copies are equal in every column, so a plain distinct drops them: a hash aggregate that
+    collapses copies before the shuffle.  It reads every column it is given, so narrow ``raw``
+    with ``answers`` first.  Numbering costs a range shuffle and a written copy; tallies that never
+    look at ``id`` pass ``with_ids=False`` and skip it (the rows are the same either way).
     """
-    deduped = raw.dropDuplicates(["source_file", "source_row"])
-    nulled = deduped.withColumns({c: null_markers(c) for c in TEXT_COLUMNS})
+    nulled = raw.distinct().withColumns({c: null_markers(c) for c in TEXT_COLUMNS if c in raw.columns})
     numbered = add_row_id(nulled, ["source_file", "source_row"], "id") if with_ids else nulled
-    return numbered.withColumns({c: recode(c, m) for c, m in RECODES.items()})
+    return numbered.withColumns({c: recode(c, m) for c, m in RECODES.items() if c in raw.columns})
 
 
 def duration_filtered(recoded: DataFrame) -> DataFrame:
@@ -112,8 +117,10 @@ def clean_from(recoded: DataFrame) -> DataFrame:
     return duration_filtered(recoded).where(F.col("q1").isNotNull())
 
 
-def clean_rows(spark: SparkSession, base: str, with_ids: bool = False) -> DataFrame:
-    return clean_from(recoded_from(responses(spark, base), with_ids))
+def clean_rows(spark: SparkSession, base: str, *codes: str, with_ids: bool = False) -> DataFrame:
+    """Analysable rows with the answers to the questions ``codes``, or to all if none is named."""
+    raw = responses(spark, base)
+    return clean_from(recoded_from(answers(raw, "q0", "q1", *codes) if codes else raw, with_ids))
 
 
 def experience(col: str = "q6", levels: Sequence[str] = EXPERIENCE_LEVELS) -> F.Column:
@@ -144,7 +151,7 @@ def usage_from(clean: DataFrame, qs: DataFrame, cols: Sequence[str]) -> DataFram
 # ---------------------------------------------------------------- analyses (spark, base)
 
 def survey_recoded(spark: SparkSession, base: str) -> DataFrame:
-    return recoded_from(responses(spark, base)).select(*OUTPUT_COLUMNS)
+    return recoded_from(answers(responses(spark, base), "q0", *SINGLE_CHOICE)).select(*OUTPUT_COLUMNS)
 
 
 def survey_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +162,7 @@ def survey_clean(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def survey_completion(spark: SparkSession, base: str) -> DataFrame:
-    kept = duration_filtered(recoded_from(responses(spark, base), with_ids=False))
+    kept = duration_filtered(recoded_from(answers(responses(spark, base), "q0"), with_ids=False))
     n_columns = len(SCHEMAS["survey_responses"].fields) + 1
     return kept.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -171,24 +178,24 @@ def _single_choice_long(clean: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def survey_modes(spark: SparkSession, base: str) -> DataFrame:
-    return modes_by(_single_choice_long(clean_rows(spark, base), SINGLE_CHOICE), "question", "value")
+    return modes_by(_single_choice_long(clean_rows(spark, base, *SINGLE_CHOICE), SINGLE_CHOICE), "question", "value")
 
 
 def survey_distributions(spark: SparkSession, base: str) -> DataFrame:
-    long = _single_choice_long(clean_rows(spark, base), ["q2", "q3", "q4", "q5", "q6", "q8", "q11"])
+    long = _single_choice_long(clean_rows(spark, base, *SINGLE_CHOICE), ["q2", "q3", "q4", "q5", "q6", "q8", "q11"])
     return ranked_counts(long, ["question"], "value").select("question", "value", "n", "rank")
 
 
 def survey_experience_values(spark: SparkSession, base: str) -> DataFrame:
-    return clean_rows(spark, base).select(strip("q6").alias("experience")).distinct()
+    return clean_rows(spark, base, "q6").select(strip("q6").alias("experience")).distinct()
 
 
 def survey_experience_levels(spark: SparkSession, base: str, levels: Sequence[str] = EXPERIENCE_LEVELS) -> DataFrame:
-    return level_counts(clean_rows(spark, base), strip("q6"), levels)
+    return level_counts(clean_rows(spark, base, "q6"), strip("q6"), levels)
 
 
 def survey_label_codes(spark: SparkSession, base: str) -> DataFrame:
-    long = _single_choice_long(clean_rows(spark, base), ["q1", "q2", "q3", "q4", "q5"])
+    long = _single_choice_long(clean_rows(spark, base, "q2", "q3", "q4", "q5"), ["q1", "q2", "q3", "q4", "q5"])
     distinct = long.where(F.col("value").isNotNull()).distinct()
     return rank_by(distinct, ["question"], [F.col("value").asc()], "_pos").select(
         "question", "value", (F.col("_pos") - 1).cast("int").alias("code")
@@ -196,17 +203,17 @@ def survey_label_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_language_usage(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q7")
     return usage_from(clean, questions(spark, base), family_columns(clean, "q7"))
 
 
 def survey_ide_usage(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q9")
     return usage_from(clean, questions(spark, base), family_columns(clean, "q9"))
 
 
 def survey_notebook_usage(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q10")
     return usage_from(clean, questions(spark, base), family_columns(clean, "q10"))
 
 
@@ -219,11 +226,11 @@ def selection_sizes_from(clean: DataFrame) -> DataFrame:
 
 
 def survey_selection_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return selection_sizes_from(clean_rows(spark, base))
+    return selection_sizes_from(clean_rows(spark, base, "q7", "q9"))
 
 
 def survey_top_selectors(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base, with_ids=True)
+    clean = clean_rows(spark, base, "q7", "q9", with_ids=True)
     parts = []
     for f in ("q7", "q9"):
         counted = clean.select("id", selection_count(family_columns(clean, f)).alias("selected"))
@@ -233,7 +240,7 @@ def survey_top_selectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_top_notebook_users(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base, with_ids=True)
+    clean = clean_rows(spark, base, "q10", with_ids=True)
     cols = family_columns(clean, "q10")
     # Labels come from the codebook as a code -> label map, evaluated once as a scalar subquery.
     code_label = questions(spark, base).select(
@@ -245,7 +252,7 @@ def survey_top_notebook_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_hardware(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q12")
     cols = [c for c in clean.columns if c.startswith("q12")]
     # Free-text answers make the set of distinct texts open-ended, so the ranking is the
     # distributed one rather than a single-task window ((n, value) is unique per row).
@@ -254,12 +261,12 @@ def survey_hardware(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_value_by_column(spark: SparkSession, base: str, family: str = "q7", value: str = "Python") -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, family)
     return value_count_by_column(clean, family_columns(clean, family), value)
 
 
 def _by_gender(spark: SparkSession, base: str, family: str, k: int, name: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q2", family)
     counts = option_crosstab(clean, family_columns(clean, family, include_other=False), "q2")
     return keep_top(counts, "value", "n", k).select(F.col("value").alias(name), F.col("q2").alias("gender"), "n")
 
@@ -273,13 +280,13 @@ def survey_ide_by_gender(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_language_trend(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q7")
     counts = option_crosstab(clean, family_columns(clean, "q7", include_other=False), "year")
     return keep_top(counts, "value", "n", 5).select("year", F.col("value").alias("language"), "n")
 
 
 def survey_experience_trend(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base).select("year", experience().alias("level"))
+    clean = clean_rows(spark, base, "q6").select("year", experience().alias("level"))
     counts = clean.where(F.col("level").isNotNull()).groupBy("year", "level").agg(F.count(F.lit(1)).alias("n"))
     # The five top levels as one array (a scalar subquery), expanded for every year present.
     top = top_keys(counts, "level", "n", 5).agg(F.collect_list("level")).scalar()
@@ -290,7 +297,7 @@ def survey_experience_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_notebook_by_role(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q5", "q10")
     counts = option_crosstab(clean, family_columns(clean, "q10", include_other=False), "q5")
     # Both top lists are ranked on the same unfiltered counts, with windows over that table.
     nb_rank = F.dense_rank().over(Window.orderBy(F.sum("n").over(Window.partitionBy("value")).desc(), F.col("value")))
@@ -300,7 +307,7 @@ def survey_notebook_by_role(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survey_language_by_country(spark: SparkSession, base: str, languages: Sequence[str] = ("Python", "SQL")) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q3", "q7")
     counts = option_crosstab(clean, family_columns(clean, "q7", include_other=False), "q3").where(
         F.col("value").isin(list(languages))
     )
@@ -308,7 +315,7 @@ def survey_language_by_country(spark: SparkSession, base: str, languages: Sequen
 
 
 def survey_breadth_by_experience(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "q6", "q7")
     langs = selection_count(family_columns(clean, "q7", include_other=False))
     per_level = clean.select(experience().alias("level"), langs.alias("_n")).where(F.col("level").isNotNull()).groupBy(
         "level"
@@ -331,7 +338,7 @@ def top_insights_from(clean: DataFrame) -> DataFrame:
 
 
 def survey_top_insights(spark: SparkSession, base: str) -> DataFrame:
-    return top_insights_from(clean_rows(spark, base))
+    return top_insights_from(clean_rows(spark, base, "q3", "q6", "q7", "q8", "q9"))
 
 
 def survey_codebook_labels(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ DEFAULT_CONF = {
 
 
 # Raised when tables or stream state of lasting folders change their layout.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def build_session(master: str | None = None, app_name: str = "quarry", conf: dict | None = None) -> SparkSession:

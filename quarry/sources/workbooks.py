@@ -118,19 +118,23 @@ def read_workbooks(
     return files.mapInPandas(decode, schema)
 
 
-def promote_headers(rows: DataFrame, header_rows: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Split workbook rows into data rows and a codebook.
+def promote_headers(rows: DataFrame, code_row: int = 1, question_row: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Split workbook rows into data rows, with columns named by question code, and a codebook.
 
-    Row 1 of each workbook holds column codes and row 2 the question texts; the returned
-    codebook has one row per (code, question) pair as found in the workbooks (distinct), and
-    the data rows are those below the header rows.
+    Every workbook names its own columns in ``code_row``, so the same code may stand in another
+    place in each; a code that a workbook lacks is null there, and of a repeated code the first
+    column counts.  Cells without a code stay out.  The data rows are those below both header rows;
+    the codebook has the distinct (code, question) pairs.
     """
-    value_cols = [c for c in rows.columns if c not in ("source_file", "source_row", SURPLUS)]
-    header = rows.where(F.col("source_row") <= header_rows)
-    codes = header.where(F.col("source_row") == 1).select(
-        "source_file", F.posexplode(F.array(*value_cols)).alias("pos", "code"))
-    texts = header.where(F.col("source_row") == 2).select(
-        "source_file", F.posexplode(F.array(*value_cols)).alias("pos", "question"))
-    codebook = codes.join(texts, ["source_file", "pos"]).where(F.col("code").isNotNull()).select(
-        "code", "question").distinct()
-    return rows.where(F.col("source_row") > header_rows), codebook
+    named = [c for c in rows.columns if c not in ("source_file", "source_row", SURPLUS)]
+    rows = rows.select("source_file", "source_row", F.concat(F.array(*named), SURPLUS).alias("cells"))
+    codes = rows.where(F.col("source_row") == code_row).select("source_file", F.posexplode("cells").alias("pos", "code"))
+    codes = codes.where(F.col("code").isNotNull()).groupBy("source_file", "code").agg(F.min("pos").alias("pos"))
+    questions = rows.where(F.col("source_row") == question_row).select("source_file", F.col("cells").alias("questions"))
+    codebook = codes.join(questions, "source_file").select("code", F.get("questions", "pos").alias("question")).distinct()
+    # One name per column of a workbook: few enough for the schema.
+    names = [r["code"] for r in codes.groupBy("code").agg(F.min("pos").alias("pos")).orderBy("pos", "code").collect()]
+    places = codes.groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("code", "pos"))).alias("places"))
+    data = rows.where(F.col("source_row") > max(code_row, question_row)).join(places, "source_file")
+    answers = [F.get("cells", F.try_element_at("places", F.lit(c))).alias(c) for c in names]
+    return data.select("source_file", "source_row", *answers), codebook

@@ -21,6 +21,10 @@ from quarry.session import lasting_path
 from quarry.sources.tables import SCHEMAS
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_glob(base: str, name: str) -> str:
     """Path pattern matching a table stored as one Parquet file or as a folder of parts.
 
@@ -36,15 +40,24 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files: int | N
 
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process everything available now, then stop (restartable from ``checkpoint``).
+
+    State is kept in RocksDB, so that it may outgrow the executors' memory.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

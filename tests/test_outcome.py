@@ -65,3 +65,9 @@ def test_describe_all_matches_pandas(spark, base):
             best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0]
             assert (r.unique, r.top, r.freq) == (len(counts), best[0], best[1]), col
             assert r.mean is None
+
+
+def test_numeric_columns_follow_the_schema(spark, base):
+    from quarry.operators.profiling import numeric_columns
+
+    assert numeric_columns(outcome.enriched(spark, base)) == outcome.NUMERIC  # the class is marked as a category

@@ -58,8 +58,8 @@ def test_workbooks_round_trip(spark):
     for name, rows in data.items():
         write_xlsx(os.path.join(folder, name), [codes, texts, *rows])
     rows = read_workbooks(spark, folder, ["q1", "q2", "q3"])
-    body, book = promote_headers(rows, 2)
-    got = sorted((os.path.basename(r.source_file), r.source_row, r.q1, r.q2, r.q3) for r in body.collect())
+    body, book = promote_headers(rows)
+    got = sorted((os.path.basename(r.source_file), r.source_row, r.Q1, r.Q2, r.Q3) for r in body.collect())
     expect = sorted(
         (name, i + 3, *[None if v in (None, "", "NA") else v for v in row])
         for name, rs in data.items() for i, row in enumerate(rs)
@@ -68,3 +68,13 @@ def test_workbooks_round_trip(spark):
     narrow = read_workbooks(spark, folder, ["q1"]).where("source_row = 3 and q1 = '18-21'").collect()
     assert [(r.q1, r.surplus_cells) for r in narrow] == [("18-21", ["Man", "Viet Nam"])]  # no cell is lost
     assert sorted(tuple(r) for r in book.collect()) == sorted(zip(codes, texts))
+
+
+def test_columns_are_named_by_each_workbooks_codes(spark):
+    # Made-up workbooks whose questions stand in different places, below a title row.
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    write_xlsx(os.path.join(folder, "a.xlsx"), [["Survey"], ["Q1", "Q2"], ["Age?", "Role?"], ["18-21", "Analyst"]])
+    write_xlsx(os.path.join(folder, "b.xlsx"), [["Survey"], ["Q2", "Q3", "Q1"], ["Role?", "Country?", "Age?"], ["Student", "India", "22-24"]])
+    body, book = promote_headers(read_workbooks(spark, folder, ["first"]), code_row=2, question_row=3)
+    assert {(r.source_row, r.Q1, r.Q2, r.Q3) for r in body.collect()} == {(4, "18-21", "Analyst", None), (4, "22-24", "Student", "India")}
+    assert sorted(tuple(r) for r in book.collect()) == [("Q1", "Age?"), ("Q2", "Role?"), ("Q3", "Country?")]
