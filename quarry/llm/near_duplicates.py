@@ -4,7 +4,8 @@ Each shingle of a text sends arrivals of a Poisson process, faster for shingles
 to random places of the signature.  A place keeps its earliest arrival, and a shingle stops as soon as
 its next one would be too late for every place.  Two signatures agree in a place with the probability
 Jaccard similarity of the weights.  Texts that agree in a band of places are compared by their sets
-of shingles.
+of shingles: first with a few members of the band, which joins most copies cheaply, and then, where a
+band still holds several classes, with every text that shares one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ WORDS, SIMILARITY = 5, 0.8
 # At similarity 0.8 a pair shares no band of 20 with probability 0.00003.
 BANDS, ROWS = 20, 4
 PLACES = BANDS * ROWS
+RARITY_CELLS = 1 << 20  # shingles are counted by hash in so many cells, to tell rare ones from common ones
 NO_ID = -(1 << 63)  # stands for a null doc_id while ids are compared
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -194,6 +196,60 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts that share a band with a text of another class: id and class_id."""
+    classed = members.join(classes, "id", "left").select("id", "key", F.coalesce("class_id", "id").alias("class_id"))
+    mixed = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    return classed.join(mixed, "key", "left_semi").select("id", "class_id").distinct()
+
+
+def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The shingles of each text (id, class_id, shingles) of which similar texts must share one.
+
+    With all sets sorted from rare to common, two sets whose overlap is large enough share a shingle
+    near the front of both.  Columns: shingle, id, class_id, size (of the set), left (shingles from this
+    one on), and front, whether it lies where the smaller set of a pair must have it.
+    """
+    cell = F.pmod(F.col("shingle"), F.lit(RARITY_CELLS))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).count().toPandas()
+    common = np.zeros(RARITY_CELLS, "i8")
+    common[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = batch["shingles"].flatten().to_numpy().astype("i8")
+            sizes = pc.list_value_length(batch["shingles"]).to_numpy()
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((flat, common[flat % RARITY_CELLS], text))
+            size = sizes[text].astype("i8")
+            left = size - (np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text])
+            at = np.flatnonzero(left >= similarity * size - 1e-6)
+            front = left[at] >= 2 * similarity / (1 + similarity) * size[at] - 1e-6
+            rows = pa.array(text[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(flat[order][at]), batch["id"].take(rows), batch["class_id"].take(rows), pa.array(size[at]), pa.array(left[at]), pa.array(front)],
+                ["shingle", "id", "class_id", "size", "left", "front"],
+            )
+
+    return sets.mapInArrow(pick, "shingle long, id long, class_id long, size long, left long, front boolean")
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs (a, b) among the texts whose bands still hold several classes, where the two classes differ."""
+    unsettled = materialize(_unsettled(members, classes))
+    rare = materialize(_rarest_shingles(sets.withColumnRenamed("doc_id", "id").join(unsettled, "id").select("id", "class_id", "shingles"), similarity))
+    between = rare.groupBy("shingle").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    rare = materialize(rare.join(between, "shingle", "left_semi"))
+    one, two = rare.where("front").alias("one"), rare.alias("two")
+    overlap = similarity / (1 + similarity) * (F.col("one.size") + F.col("two.size")) - 1e-6
+    fits = (
+        (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.class_id") != F.col("two.class_id"))
+        & (F.struct("one.size", "one.id") < F.struct("two.size", "two.id")) & (F.least("one.left", "two.left") >= overlap)
+    )
+    pairs = one.join(two, fits).select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+    return _similar(materialize(pairs), sets, similarity)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-equal texts: one row per row of ``docs`` with doc_id, class_id and kept.
 
@@ -221,6 +277,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         if found.isEmpty():
             break
         classes, tried, turn = _merge_classes(classes, found), tried.union(pairs), turn + 1
+    found = materialize(_links_between_classes(members, classes, sets, similarity))
+    if not found.isEmpty():
+        classes = _merge_classes(classes, found)
     labels = copies.join(classes, "id", "left").select("digest", F.coalesce("class_id", "id").alias("class_id"))
     return signed.join(labels, "digest").select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),

@@ -83,8 +83,15 @@ def test_near_group_of_edited_copies(spark):
     texts = {i: " ".join(w if chance.random() > 0.012 else f"x{chance.random()}" for w in words) for i in range(300)}
     texts |= {i: " ".join(f"y{chance.random()}" for _ in range(50)) for i in range(300, 330)}
     found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
-    expected = exhaustive_classes(texts)
-    assert sum(expected[r.doc_id] != r.class_id for r in found.collect()) <= 2
+    assert {r.doc_id: r.class_id for r in found.collect()} == exhaustive_classes(texts)
+
+
+def test_near_pairs_among_pages_of_one_template(spark):
+    """Made up: 600 pages that share most of their words; only the two pages of a pair are similar enough."""
+    template = [f"t{i}" for i in range(104)]
+    texts = {i: " ".join([*template, *(f"p{i // 2}-{k}" for k in range(6)), *(f"o{i}-{k}" for k in range(11))]) for i in range(600)}
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in texts}
 
 
 def test_near_odd_rows(odd_docs, no_docs):
