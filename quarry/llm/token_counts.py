@@ -7,12 +7,17 @@ word it ends in plus the count of that part of the word:
 
 The counts within a word are kept per distinct word, and words that begin alike share the counts of
 their common beginning, so no text is encoded more than once, however many lengths are asked for.
+
+Long runs without spaces (Chinese or Thai texts, encoded data) are counted in one walk.  A row of tokens
+is what the merges make of its characters exactly when each two neighbours are what the merges make of
+these two alone, so every prefix has one last token that fits the last token of the prefix before it.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +29,104 @@ from quarry.llm.subwords import SubwordEncoder, plain_word
 from quarry.llm.words import WordMemo, pieces, slices, texts_of
 
 
+LONG_WORD = 64
+PREFIX_CHARACTERS = 10_000_000
+KNOWN_PAIRS = 1_000_000
+
+
+class RunCounter:
+    """Token counts of every prefix of a long run, for byte-level vocabularies without a normalizer."""
+
+    def __init__(self, subwords: SubwordEncoder):
+        self.subwords, self.tokenizer = subwords, subwords.whole
+        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False).keys()
+        self.beginnings = {t[:k] for t in self.vocabulary for k in range(1, len(t) + 1)}
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.pairs: dict[tuple[str, str], bool] = {}
+
+    @staticmethod
+    def knows(subwords: SubwordEncoder) -> bool:
+        whole = subwords.whole
+        return subwords.form is str and whole.normalizer is None and type(whole.pre_tokenizer).__name__ == "ByteLevel"
+
+    def _neighbours(self, one: str, two: str) -> bool:
+        """Whether the merges leave these two tokens as they are, side by side."""
+        known = self.pairs.get((one, two))
+        if known is None:
+            if len(self.pairs) >= KNOWN_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[one, two] = [t.value for t in self.subwords.model.tokenize(one + two)] == [t for t in (one, two) if t]
+        return known
+
+    def _merged(self, piece: str) -> np.ndarray:
+        """Counts for a piece that the tokenizer does not split before merging."""
+        spelled = self.subwords.spelled(piece) if not piece.isascii() or piece.isalpha() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+        last, counts = [""] + [None] * len(spelled), np.zeros(len(spelled) + 1, "<i4")
+        for start in range(len(spelled)):
+            end = start + 1
+            while end <= len(spelled) and (token := spelled[start:end]) in self.beginnings:
+                if last[end] is None and token in self.vocabulary and self._neighbours(last[start], token):
+                    last[end], counts[end] = token, counts[start] + 1
+                end += 1
+        return counts[np.cumsum([len(c.encode()) for c in piece])]
+
+    def _split(self, text: str) -> np.ndarray:
+        """Counts for a text without added tokens."""
+        counts, total = np.zeros(len(text), "<i4"), 0
+        for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            counts[a:b] = total + self._merged(text[a:b])
+            if text[a:b] in ("'re", "'ve", "'ll"):
+                counts[a + 1] = total + 2  # cut short, these are a mark and a letter
+            total = counts[b - 1]
+        for space in re.finditer(r"\s{2,}", text):
+            # The last space of a run stands apart only once something follows it.
+            a, b = space.span()
+            counts[a:b] = (counts[a - 1] if a else 0) + self._merged(text[a:b])
+        return counts
+
+    def counts(self, text: str) -> np.ndarray:
+        found, start, total = [], 0, 0
+        for token in self.added.finditer(text):
+            before = self._split(text[start : token.end() - 1])
+            own = token.start() - start
+            found.append(total + before)
+            total += (int(before[own - 1]) if own else 0) + 1
+            found.append([total])
+            start = token.end()
+        return np.concatenate([*found, total + self._split(text[start:])]).astype("<i4")
+
+
 class PrefixCounter:
     """Changes of the token count from each prefix of a text to the next, one per character."""
 
     def __init__(self, path: str):
         self.subwords = SubwordEncoder(path)
-        self.memo = WordMemo(self._steps, "<i2")
+        self.runs = RunCounter(self.subwords) if RunCounter.knows(self.subwords) else None
+        self.memo = WordMemo(self._steps, "<i4")
+
+    def _encoded(self, words: list[str]) -> dict[str, list[int]]:
+        """Counts by encoding every prefix, a bounded number of characters at a time."""
+        found: dict[str, list[int]] = {w: [] for w in words}
+        batch, held = [], 0
+        for w in words:
+            for k in range(1, len(w) + 1):
+                batch.append((w, k))
+                held += k
+                if held >= PREFIX_CHARACTERS:
+                    self._encode_into(found, batch)
+                    batch, held = [], 0
+        self._encode_into(found, batch)
+        return found
+
+    def _encode_into(self, found: dict[str, list[int]], batch: list[tuple[str, int]]) -> None:
+        encoded = self.subwords.whole.encode_batch_fast([w[:k] for w, k in batch], add_special_tokens=False)
+        for (w, _), e in zip(batch, encoded, strict=True):
+            found[w].append(len(e))
 
     def _steps(self, words: list[str]) -> list[bytes]:
-        split = {w: plain_word(w) if self.subwords.form is str else ("", "") for w in words}
+        long = {w: self.runs.counts(w) for w in words if len(w) > LONG_WORD} if self.runs else {}
+        split = {w: plain_word(w) if self.subwords.form is str else ("", "") for w in words if w not in long}
         known: dict[str, list[int]] = {}
         before, counts = "", []
         for core in sorted({core for core, _ in split.values()} - {""}):
@@ -40,13 +134,11 @@ class PrefixCounter:
             ends = range(shared + 1, len(core) + 1)
             counts = counts[:shared] + [len(self.subwords.model.tokenize(self.subwords.spelled(core[:k]))) for k in ends]
             before, known[core] = core, counts
-        ask = [w for w, (core, _) in split.items() if not core]
-        prefixes = [w[:k] for w in ask for k in range(1, len(w) + 1)]
-        sizes = iter([len(e) for e in self.subwords.whole.encode_batch_fast(prefixes, add_special_tokens=False)])
-        found = {w: [next(sizes) for _ in w] for w in ask}
+        found = long | self._encoded([w for w, (core, _) in split.items() if not core])
         # A mark after letters is a token of its own.
         found |= {w: known[core] + [known[core][-1] + 1] if mark else known[core] for w, (core, mark) in split.items() if core}
-        return [np.diff(np.array([0, *found[w]], "<i2")).tobytes() for w in words]
+        totals = (np.array([0, *found[w]], "<i4") for w in words)
+        return [(t[1:] - t[:-1]).tobytes() for t in totals]
 
     def changes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The changes of all texts in order, and where each text's begin (one more at the end)."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from quarry.llm import queries
 from quarry.llm.packing import best_fit, evolve, inject, pack, token_pieces
 from quarry.llm.subwords import tokenizer_file
-from quarry.llm.token_counts import prefix_token_counts, token_budgets
+from quarry.llm.token_counts import PrefixCounter, prefix_token_counts, token_budgets
 from quarry.llm.token_shards import WaveletMatrix, count_token, read_token_shards, write_token_shards
 
 BYTE, WORD = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -56,6 +56,32 @@ def test_longest_prefix_within_budget(odd_docs):
         assert r.fits_chars == fits
 
 
+def test_long_runs_without_spaces(spark):
+    """Made up: 50,000 characters without a space, as in Chinese text or encoded data."""
+    chance = random.Random(3)
+    texts = {
+        1: "".join(chance.choices("的一是不了人我在有他这为之大来以个中上们", k=50_000)),
+        2: "".join(chance.choices("ABCDEFGHabcdefgh0123456789+/", k=50_000)),
+        3: "".join(chance.choices("日本語テキスト。、é", k=50_000)),
+    }
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in token_budgets(docs, tokenizer_file(BYTE)).collect():
+        assert r.n_tokens == len(tokenizer.encode(texts[r.doc_id], add_special_tokens=False))
+        assert len(tokenizer.encode(texts[r.doc_id][: r.fits_chars], add_special_tokens=False)) <= 512
+
+
+def test_every_prefix_of_long_runs():
+    """Made up: runs of parts that change how the text before or after them is split."""
+    chance, counter, tokenizer = random.Random(4), PrefixCounter(tokenizer_file(BYTE)), Tokenizer.from_file(tokenizer_file(BYTE))
+    parts = ["'re", "'ll", "'s", "'", "!", "<|endoftext|>", "<|endof", "\n", "\n\n\n", "\t", "\u3000", "中文", "ไทย", "é", "12", "the", "tion", "ing", "-", "==", "😀"]
+    for _ in range(60):
+        text = "".join(chance.choices(parts, k=70))
+        found = counter._steps([text])[0]
+        expected = [len(tokenizer.encode(text[:i], add_special_tokens=False)) for i in range(1, len(text) + 1)]
+        assert np.cumsum(np.frombuffer(found, "<i4")).tolist() == expected
+
+
 def test_shards_hold_all_ids_in_order(spark, base, texts):
     expected, start = whole_ids(WORD, texts, [1]), 0
     rows = sorted(queries.token_shard_index(spark, base).collect())
