@@ -55,9 +55,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenise and pack documents: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
-    pieces = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    placed = packing.pack(pieces, SEQUENCE_TOKENS).select("doc_id", "piece", "sequence_id", "offset")
-    return pieces.join(placed, ["doc_id", "piece"]).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    # Documents may share a doc_id or have none, so each piece has a key of its own.
+    pieces = pieces.select(F.monotonically_increasing_id().alias("key"), "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = materialize(pieces)
+    placed = packing.pack(pieces.select(F.col("key").alias("doc_id"), "piece", "length"), SEQUENCE_TOKENS)
+    placed = placed.select(F.col("doc_id").alias("key"), "sequence_id", "offset")
+    return pieces.join(placed, "key").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

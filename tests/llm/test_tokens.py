@@ -142,6 +142,14 @@ def test_packing_odd_and_no_rows(spark, odd_docs, no_docs):
     assert pack(token_pieces(no_docs, tokenizer_file(BYTE), 2, 16), 16).count() == 0
 
 
+def test_packing_null_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(None, "one two"), (None, "three"), (4, "word " * 1500), (4, "word " * 1500), (4, "other")], "doc_id long, text string")
+    rows = queries.pack_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.piece) for r in rows) == [(0, 0), (0, 0), (4, 0), (4, 0), (4, 0), (4, 1), (4, 1)]
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    assert all(a[0] != b[0] or a[1] + a[2] == b[1] for a, b in zip(places[:-1], places[1:], strict=True))
+
+
 def test_crossover_keeps_the_pieces():
     sizes = random.Random(1).choices(range(1, 100), k=400)
     one, two = best_fit(sizes, 100), best_fit(sizes[::-1], 100, [])
