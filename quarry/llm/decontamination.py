@@ -162,5 +162,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
 
 def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text."""
-    leaked = materialize(benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    # The text alone decides, so rows are told apart by it and not by doc_id.
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaked = materialize(benchmark_leaks(by_text, benchmark).select(F.col("doc_id").alias("leaked_text")).distinct())
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["leaked_text"], "left_anti")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import ROW_ID, with_row_ids
 from quarry.session import materialize
 
 BUCKET_ROWS = 200_000
@@ -192,6 +193,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller doc_id holds."""
-    dropped = materialize(exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with one row, that of the smallest doc_id, of each group of equal texts; null counts as the largest."""
+    rows = with_row_ids(docs, nulls_first=False)
+    found = exact_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    dropped = materialize(found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW_ID)))
+    return rows.join(dropped, ROW_ID, "left_anti").select(docs.columns)

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import ROW_ID, with_row_ids
 from quarry.llm.words import WordMemo, slices, texts_of
 from quarry.session import materialize
 
@@ -289,6 +290,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each class of near-equal texts."""
-    dropped = materialize(near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with one row, that of the smallest doc_id, of each class of near-equal texts; null counts as the smallest."""
+    rows = with_row_ids(docs, nulls_first=True)
+    found = near_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    dropped = materialize(found.where(~F.col("kept")).select(F.col("doc_id").alias(ROW_ID)))
+    return rows.join(dropped, ROW_ID, "left_anti").select(docs.columns)

@@ -165,5 +165,7 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that a classifier learned from ``labels`` takes for toxic."""
-    toxic = materialize(score_toxicity(docs, train_toxicity_model(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct())
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["toxic_id"]), "left_anti")
+    # The text alone decides, so rows are told apart by it and not by doc_id.
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    toxic = materialize(score_toxicity(by_text, train_toxicity_model(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("toxic_text")).distinct())
+    return docs.join(toxic, F.xxhash64(docs["text"]) == toxic["toxic_text"], "left_anti")

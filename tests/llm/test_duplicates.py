@@ -125,6 +125,18 @@ def test_changed_values_must_correspond(spark):
     assert {(r.doc_id, r.item_id, r.changed_values) for r in found.collect()} == {(1, 7, 2), (None, 7, 0)}
 
 
+def test_rows_without_ids_of_their_own_are_dropped_one_by_one(spark):
+    """Made-up rows with null and repeated ids: a copy or a leak takes no other row along, and one copy stays."""
+    question = "how many of the small green apples are left in the basket"
+    texts = ["a clean text of its own", "the same text twice", "another clean text", "the same text twice", question]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+        for drop in (drop_exact_duplicates, drop_near_duplicates):
+            assert sorted(r.text for r in drop(docs).collect()) == sorted(set(texts))
+        assert sorted(r.text for r in drop_benchmark_leaks(docs, benchmark).collect()) == sorted(texts[:4])
+
+
 def test_leaks_of_odd_and_no_rows(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_leaks(odd_docs, none).count() == 0
