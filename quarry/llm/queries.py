@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, exact_duplicates, language_id, near_duplicates, packing, token_counts, token_shards, toxicity, warc
+from quarry.llm import decontamination, exact_duplicates, filter_audit, language_id, near_duplicates, packing, token_counts, token_shards, toxicity, warc
 from quarry.llm.subwords import tokenizer_file
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import table_path
@@ -90,3 +90,8 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and how much of it fits 512 tokens."""
     return token_counts.token_budgets(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 512)
+
+
+def filter_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they can run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
