@@ -86,7 +86,7 @@ def template_windows(texts: DataFrame, id_column: str, widths: list[int], wanted
     bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted, "u1"), bitorder="little").view(bool)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_coded, "<u8", 300_000)
+        memo = WordMemo(_coded, "<u8")
         for batch in batches:
             for part in slices(batch, "text"):
                 for width in widths:

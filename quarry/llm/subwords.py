@@ -5,10 +5,12 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from tokenizers import Tokenizer
 
 from quarry.llm.words import WordMemo, pieces
 
@@ -31,6 +33,11 @@ def _byte_alphabet() -> dict[int, str]:
 _ALPHABET = _byte_alphabet()
 
 
+def spelled(text: str) -> str:
+    """Text in the alphabet of byte-level vocabularies."""
+    return text.encode().decode("latin-1").translate(_ALPHABET)
+
+
 def plain_word(piece: str) -> tuple[str, str]:
     """A piece that is a word of Latin letters, perhaps after a space, and the one mark after it; else two empty texts."""
     mark = piece[-1:] if piece[-1:] in _MARKS else ""
@@ -39,77 +46,102 @@ def plain_word(piece: str) -> tuple[str, str]:
     return (core, mark) if letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters)) else ("", "")
 
 
-class SubwordEncoder:
-    """Ids of texts from a vocabulary file of the ``tokenizers`` library.
+class WordMerges:
+    """The merges of a byte-level vocabulary, for many words of letters in one call.
 
-    A plain word goes straight to the vocabulary's merge model, everything else (digits, other
-    scripts, special tokens inside a text) through the whole tokenizer.  Vocabularies that split
-    text in a way this does not know are used on whole texts.
+    The merges run in ``tiktoken``, whose ranks are the ids here: vocabularies number their tokens in the
+    order of their merges.  Words are parted by a mark that none of them holds; where a vocabulary has
+    tokens of its own for the end of a word, the mark is a part of these.
     """
 
-    PROBES = ("The quick, brown fox. Élan vital!", " Again and again", "zyxwvut Ünder | x")
+    MARK = "\x01"
+
+    def __init__(self, tokenizer):
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        letters = {c: b for b, c in _ALPHABET.items()}
+        spelled = {t.removesuffix(suffix) + self.MARK if suffix and t.endswith(suffix) else t: i for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        letters[self.MARK] = ord(self.MARK)
+        ranks = {bytes(letters[c] for c in t): i for t, i in spelled.items()}
+        self.ended = bool(suffix)
+        pattern = "[^\x01]*\x01" if self.ended else "\x01|[^\x01]+"
+        self.encoding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.last = np.zeros(max(ranks.values()) + 1, bool)  # tokens that end a word
+        self.last[[i for t, i in ranks.items() if t[-1:] == b"\x01" and (self.ended or len(t) == 1)]] = True
+
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in order, and where each word's ids begin (one more at the end)."""
+        found = self.encoding.encode_to_numpy("".join(w + self.MARK for w in words), disallowed_special=()).astype("<u4", copy=False)
+        ends = np.flatnonzero(self.last[found])
+        if self.ended:
+            return found, np.concatenate([[0], ends + 1])
+        return np.delete(found, ends), np.concatenate([[0], ends - np.arange(len(ends))])
+
+
+class Vocabulary:
+    """A vocabulary file of the ``tokenizers`` library, and how words of letters can be encoded apart from their text.
+
+    ``form`` turns such a word, perhaps after a space, into what the merges see; it is None for a
+    vocabulary that splits text in a way this does not know.
+    """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    PROBES = ("The quick, brown fox. Élan vital!", " Again and again", "zyxwvut Ünder | x")
 
+    def __init__(self, path: str, plain_specials: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
         self.whole.no_truncation()
         self.whole.no_padding()
-        self.model = self.whole.model
-        self.memo = WordMemo(self._encode, "<u4")
-        self.form = next((f for f in (str, lambda w: w.strip().lower()) if self._fits(f)), None)
-
-    def _fits(self, form) -> bool:
+        self.whole.encode_special_tokens = plain_specials
+        try:
+            self.merges = WordMerges(self.whole)
+        except (KeyError, ValueError):  # tokens that are no bytes, or no vocabulary of merges
+            self.merges = None
+        self.form = next((f for f in (str, lambda w: w.strip().lower()) if self.merges and self._fits(f)), None)
+
+    def _fits(self, form: Callable[[str], str]) -> bool:
         self.form = form
-        self.memo.known.clear()
         return all(
-            [i for x in pieces(pa.array([p]))[0].as_py() for i in np.frombuffer(self._encode([x])[0], "<u4")] == self.whole.encode(p, add_special_tokens=False).ids
+            [i for x in self.encode(pieces(pa.array([p]))[0].as_py()) for i in np.frombuffer(x, "<u4")] == self.whole.encode(p, add_special_tokens=False).ids
             for p in self.PROBES
         )
 
-    def spelled(self, word: str) -> str:
-        """A word of letters, or one punctuation mark, in the alphabet of the merge model."""
-        return word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(_ALPHABET)
-
-    def plain(self, word: str) -> bytes:
-        """Ids of such a word by the merge model alone."""
-        return array("I", [t.id for t in self.model.tokenize(self.spelled(word))]).tobytes()
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found: list[bytes | None] = []
-        known = self.memo.known
-        for w in words:
-            core, mark = plain_word(w)
-            if core:
-                core = self.form(core)
-                ids = known.get(core)
-                if ids is None:
-                    ids = known[core] = self.plain(core)
-                if mark:
-                    ids += known.get(mark) or known.setdefault(mark, self.plain(mark))
-                found.append(ids)
-            else:
-                found.append(None)
-        rest = [i for i, x in enumerate(found) if x is None]
-        for i, e in zip(rest, self.whole.encode_batch_fast([words[i] for i in rest], add_special_tokens=False), strict=True):
-            found[i] = array("I", e.ids).tobytes()
-        return found
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of pieces of text: words of letters by the merges alone, the rest by the whole tokenizer."""
+        split = [plain_word(w) for w in words]
+        cores = list({self.form(core): None for core, _ in split if core} | {mark: None for _, mark in split if mark})
+        ids, starts = self.merges.ids(cores)
+        packed, edges = ids.tobytes(), (starts * 4).tolist()
+        known = {c: packed[a:b] for c, a, b in zip(cores, edges[:-1], edges[1:], strict=True)}
+        known[""] = b""
+        rest = [w for w, (core, _) in zip(words, split, strict=True) if not core]
+        others = iter(self.whole.encode_batch_fast(rest, add_special_tokens=False))
+        return [known[self.form(core)] + known[mark] if core else np.array(next(others).ids, "<u4").tobytes() for core, mark in split]
+
+
+@functools.cache
+def vocabulary(path: str, plain_specials: bool = False) -> Vocabulary:
+    """One of each per Python worker."""
+    return Vocabulary(path, plain_specials)
+
+
+class SubwordEncoder:
+    """Ids of texts, exactly as the ``tokenizers`` library gives them; its memory of words ends with the task.
+
+    Special tokens inside texts become their ids, or are ordinary text with ``plain_specials``.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
+        self.vocabulary = vocabulary(path, plain_specials)
+        self.memo = WordMemo(self.vocabulary.encode, "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids begin (one more at the end)."""
-        if self.form is None:
-            ids = [e.ids for e in self.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        if self.vocabulary.form is None:
+            ids = [e.ids for e in self.vocabulary.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.array([i for x in ids for i in x], "<u4"), np.cumsum([0, *map(len, ids)])
         return self.memo.gather(pieces(texts))
 
 
-@functools.cache
-def encoder(path: str) -> SubwordEncoder:
-    """One encoder per vocabulary and Python worker; later tasks of the worker find its words known."""
-    return SubwordEncoder(path)
-
-
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same ids with ``end_id`` after each text."""
     return np.insert(ids, starts[1:], end_id).astype("<u4", copy=False), starts + np.arange(len(starts))

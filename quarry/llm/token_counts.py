@@ -15,7 +15,6 @@ these two alone, so every prefix has one last token that fits the last token of
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.subwords import SubwordEncoder, plain_word
+from quarry.llm.subwords import Vocabulary, plain_word, spelled, vocabulary
 from quarry.llm.words import WordMemo, pieces, slices, texts_of
 
 
@@ -37,8 +36,8 @@ KNOWN_PAIRS = 1_000_000
 class RunCounter:
     """Token counts of every prefix of a long run, for byte-level vocabularies without a normalizer."""
 
-    def __init__(self, subwords: SubwordEncoder):
-        self.subwords, self.tokenizer = subwords, subwords.whole
+    def __init__(self, subwords: Vocabulary):
+        self.tokenizer, self.model = subwords.whole, subwords.whole.model
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False).keys()
         self.beginnings = {t[:k] for t in self.vocabulary for k in range(1, len(t) + 1)}
         added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
@@ -46,7 +45,7 @@ class RunCounter:
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @staticmethod
-    def knows(subwords: SubwordEncoder) -> bool:
+    def knows(subwords: Vocabulary) -> bool:
         whole = subwords.whole
         return subwords.form is str and whole.normalizer is None and type(whole.pre_tokenizer).__name__ == "ByteLevel"
 
@@ -56,16 +55,16 @@ class RunCounter:
         if known is None:
             if len(self.pairs) >= KNOWN_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[one, two] = [t.value for t in self.subwords.model.tokenize(one + two)] == [t for t in (one, two) if t]
+            known = self.pairs[one, two] = [t.value for t in self.model.tokenize(one + two)] == [t for t in (one, two) if t]
         return known
 
     def _merged(self, piece: str) -> np.ndarray:
         """Counts for a piece that the tokenizer does not split before merging."""
-        spelled = self.subwords.spelled(piece) if not piece.isascii() or piece.isalpha() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
-        last, counts = [""] + [None] * len(spelled), np.zeros(len(spelled) + 1, "<i4")
-        for start in range(len(spelled)):
+        letters = spelled(piece) if not piece.isascii() or piece.isalpha() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+        last, counts = [""] + [None] * len(letters), np.zeros(len(letters) + 1, "<i4")
+        for start in range(len(letters)):
             end = start + 1
-            while end <= len(spelled) and (token := spelled[start:end]) in self.beginnings:
+            while end <= len(letters) and (token := letters[start:end]) in self.beginnings:
                 if last[end] is None and token in self.vocabulary and self._neighbours(last[start], token):
                     last[end], counts[end] = token, counts[start] + 1
                 end += 1
@@ -101,7 +100,7 @@ class PrefixCounter:
     """Changes of the token count from each prefix of a text to the next, one per character."""
 
     def __init__(self, path: str):
-        self.subwords = SubwordEncoder(path)
+        self.subwords = vocabulary(path)
         self.runs = RunCounter(self.subwords) if RunCounter.knows(self.subwords) else None
         self.memo = WordMemo(self._steps, "<i4")
 
@@ -128,12 +127,13 @@ class PrefixCounter:
         long = {w: self.runs.counts(w) for w in words if len(w) > LONG_WORD} if self.runs else {}
         split = {w: plain_word(w) if self.subwords.form is str else ("", "") for w in words if w not in long}
         known: dict[str, list[int]] = {}
-        before, counts = "", []
-        for core in sorted({core for core, _ in split.values()} - {""}):
-            shared = len(os.path.commonprefix((before, core)))
-            ends = range(shared + 1, len(core) + 1)
-            counts = counts[:shared] + [len(self.subwords.model.tokenize(self.subwords.spelled(core[:k]))) for k in ends]
-            before, known[core] = core, counts
+        cores = sorted({core for core, _ in split.values()} - {""})
+        shared = [len(os.path.commonprefix(pair)) for pair in zip(["", *cores], cores, strict=False)]
+        _, starts = self.subwords.merges.ids([c[:k] for c, n in zip(cores, shared, strict=True) for k in range(n + 1, len(c) + 1)]) if cores else (None, np.zeros(1))
+        sizes, at, counts = np.diff(starts).tolist(), 0, []
+        for core, n in zip(cores, shared, strict=True):
+            counts = counts[:n] + sizes[at : at + len(core) - n]
+            known[core], at = counts, at + len(core) - n
         found = long | self._encoded([w for w, (core, _) in split.items() if not core])
         # A mark after letters is a token of its own.
         found |= {w: known[core] + [known[core][-1] + 1] if mark else known[core] for w, (core, mark) in split.items() if core}
@@ -145,11 +145,6 @@ class PrefixCounter:
         return self.memo.gather(pieces(texts))
 
 
-@functools.cache
-def _counter(path: str) -> PrefixCounter:
-    return PrefixCounter(path)
-
-
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per document: doc_id and ``prefix_counts``, the token count of every prefix of 1, 2, … characters.
 
@@ -157,7 +152,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokenizer_path)
+        counter = PrefixCounter(tokenizer_path)
         for batch in batches:
             for part in slices(batch, "text", 2_000_000):
                 steps, starts = counter.changes(texts_of(part))
@@ -178,7 +173,7 @@ def token_budgets(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Dat
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokenizer_path)
+        counter = PrefixCounter(tokenizer_path)
         for batch in batches:
             for part in slices(batch, "text"):
                 steps, starts = counter.changes(texts_of(part))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.subwords import encoder, with_end
+from quarry.llm.subwords import SubwordEncoder, with_end
 from quarry.llm.words import slices, texts_of
 
 SHARD_TOKENS = 4_000_000
@@ -150,11 +150,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id:
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], ["shard", "n_tokens", "doc_ids", "missing", "lengths", "planes"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = SubwordEncoder(tokenizer_path)
         held: tuple[list, list, list] = ([], [], [])
         number = tokens = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, starts = with_end(*encoder(tokenizer_path).encode(texts_of(part)), end_id)
+                ids, starts = with_end(*encoder.encode(texts_of(part)), end_id)
                 for column, value in zip(held, (part["doc_id"], np.diff(starts), ids), strict=True):
                     column.append(value)
                 tokens += len(ids)

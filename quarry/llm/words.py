@@ -55,19 +55,30 @@ def pieces(texts: pa.Array) -> pa.ListArray:
 class WordMemo:
     """Values of words, each computed once: ``compute`` takes new words and returns their values as bytes.
 
-    At ``limit`` words the memo keeps those of the last texts, which hold the frequent ones.
+    Words are held in two generations of about ``limit`` bytes each.  A word that is met again moves to
+    the younger one; when that is full, the older one is forgotten with all words not met since.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], dtype: str, limit: int = 600_000):
+    ENTRY = 200  # bytes that a word takes besides its own letters and value
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], dtype: str, limit: int = 64_000_000):
         self.compute, self.dtype, self.limit = compute, np.dtype(dtype), limit
-        self.known: dict[str, bytes] = {}
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.held = 0
 
     def _values(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.compute(new), strict=True))
-        values = [self.known[w] for w in words]
-        if len(self.known) > self.limit:
-            self.known = dict(zip(words, values, strict=True))
+        values = list(map(self.young.get, words))
+        absent = [i for i, v in enumerate(values) if v is None]
+        for i in absent:
+            values[i] = self.old.get(words[i])
+        new = [i for i in absent if values[i] is None]
+        for i, value in zip(new, self.compute([words[i] for i in new]), strict=True):
+            values[i] = value
+        self.young.update((words[i], values[i]) for i in absent)
+        self.held += sum(len(words[i]) + len(values[i]) + self.ENTRY for i in absent)
+        if self.held > self.limit:
+            self.young, self.old, self.held = {}, self.young, 0
         return values
 
     def gather(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
