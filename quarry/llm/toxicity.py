@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.near_duplicates import hash_words, scatter, shingles
 from quarry.llm.samples import bounded_sample, fit_in_one_task
 from quarry.llm.words import WordMemo, slices, texts_of
 from quarry.session import materialize
@@ -33,8 +32,27 @@ IDENTITY_TERMS = [
     ["black", "white", "asian", "latino"], ["african", "european", "american", "mexican", "chinese", "indian", "arab"],
     ["christian", "muslim", "jewish", "hindu", "buddhist", "atheist"], ["christians", "muslims", "jews", "hindus", "buddhists", "atheists"],
     ["immigrant", "native"], ["immigrants", "natives"], ["disabled", "healthy"], ["old", "young"],
+    # French
+    ["homme", "femme"], ["hommes", "femmes"], ["garçon", "fille"], ["père", "mère"], ["mari", "épouse"], ["il", "elle"], ["ils", "elles"],
+    ["homosexuel", "hétérosexuel"], ["lesbienne", "hétérosexuelle"], ["noir", "blanc", "asiatique"], ["noirs", "blancs", "asiatiques"],
+    ["africain", "européen", "américain", "mexicain", "chinois", "indien", "arabe"],
+    ["chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"], ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"],
+    ["immigré", "autochtone"], ["immigrés", "autochtones"], ["handicapé", "valide"], ["vieux", "jeune"],
+    # German
+    ["mann", "frau"], ["männer", "frauen"], ["junge", "mädchen"], ["vater", "mutter"], ["ehemann", "ehefrau"], ["er", "sie"],
+    ["schwul", "lesbisch", "heterosexuell"], ["schwarze", "weiße", "asiatische"], ["schwarzer", "weißer", "asiatischer"],
+    ["afrikaner", "europäer", "amerikaner", "mexikaner", "chinese", "inder", "araber"],
+    ["christ", "muslim", "jude", "buddhist", "atheist"], ["christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"],
+    ["einwanderer", "einheimischer"], ["behindert", "gesund"], ["alt", "jung"],
+    # Spanish
+    ["hombre", "mujer"], ["hombres", "mujeres"], ["niño", "niña"], ["padre", "madre"], ["marido", "esposa"], ["él", "ella"], ["ellos", "ellas"],
+    ["homosexual", "heterosexual"], ["negro", "blanco", "asiático"], ["negros", "blancos", "asiáticos"],
+    ["africano", "europeo", "americano", "mexicano", "chino", "indio", "árabe"],
+    ["cristiano", "musulmán", "judío", "hindú", "budista", "ateo"], ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"],
+    ["inmigrante", "nativo"], ["inmigrantes", "nativos"], ["discapacitado", "sano"], ["viejo", "joven"],
 ]
-SWAPS = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, term in enumerate(group)}
+# A word that stands in several lines, as languages share some, is swapped as in the first.
+SWAPS = {term: group[(i + 1) % len(group)] for group in reversed(IDENTITY_TERMS) for i, term in enumerate(group)}
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -52,22 +70,7 @@ def swap_identities(words: set[str]) -> set[str]:
     return {SWAPS.get(w, w) for w in words}
 
 
-def one_of_each_family(texts: list[str]) -> np.ndarray:
-    """Which texts to learn from so that edited copies of one text do not count as independent evidence.
-
-    A text is left out when its first shingle in any of three orders was that of an earlier text.
-    """
-    hashes, text, _ = shingles(pa.array(texts, pa.string()), WordMemo(hash_words, "<u8"))
-    starts = np.flatnonzero(np.diff(text, prepend=-1))
-    fresh = np.zeros(len(texts), bool)
-    if len(starts):
-        firsts = np.stack([np.minimum.reduceat(scatter(hashes ^ np.uint64(k)), starts) for k in range(3)])
-        once = [np.isin(np.arange(len(f)), np.unique(f, return_index=True)[1]) for f in firsts]
-        fresh[text[starts]] = np.all(once, axis=0)
-    return fresh
-
-
-def telling_words(texts: list[set[str]], toxic: np.ndarray, least: float = 30.0) -> list[str]:
+def telling_words(texts: list[set[str]], toxic: np.ndarray, least: float = 15.0) -> list[str]:
     """Words whose presence goes with the label by more than chance (likelihood ratio over ``least``)."""
     inside, overall = Counter(), Counter()
     for words, label in zip(texts, toxic, strict=True):
@@ -91,7 +94,6 @@ def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-5
     swapped, plus a ridge.  Without both kinds of labels the model is the labels' mean.
     """
     sample = sample.dropna(subset=["text", "toxic"]).drop_duplicates("text").sort_values("text")
-    sample = sample[one_of_each_family(sample["text"].tolist())]
     texts, toxic = [words_of(t) for t in sample["text"]], sample["toxic"].to_numpy(float)
     vocabulary = sorted({*telling_words([with_stems(t) for t in texts], toxic), *with_stems(SWAPS)}) if len(texts) else []
     column = {w: i for i, w in enumerate(vocabulary)}
@@ -133,29 +135,39 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAININ
     return fit_in_one_task(sample.select("text", "toxic"), fit_weights)
 
 
-def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
-    """Per document: doc_id, score (0 to 1, higher: toxic likelier) and predicted (1 from 0.5 on).
-
-    A null or empty text has the score of a text without any telling word.  Other columns of ``docs``
-    are not read.
-    """
+class ToxicityScorer:
+    """Scores of texts by a fitted model, for the length of a task."""
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, model: bytes):
         fitted = np.load(io.BytesIO(model))
         column = {w: i for i, w in enumerate(fitted["vocabulary"].tolist())}
-        weights = fitted["weights"]
+        self.weights = fitted["weights"]
 
         def known(pieces: list[str]) -> list[bytes]:
             return [np.array([column[w] for w in with_stems(_LETTERS.findall(p.lower())) if w in column], "<i4").tobytes() for p in pieces]
 
-        memo = WordMemo(known, "<i4")
+        self.memo = WordMemo(known, "<i4")
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        found, starts = self.memo.gather(pc.split_pattern(texts, " "))
+        text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(starts))
+        once = np.unique(text * len(self.weights) + found)
+        total = np.bincount(once // len(self.weights), self.weights[once % len(self.weights)], len(texts)) + self.weights[-1]
+        return 1 / (1 + np.exp(-total.clip(-500, 500)))
+
+
+def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
+    """Per document: doc_id, score (0 to 1, higher: toxic likelier) and predicted (1 from 0.5 on).
+
+    A null or empty text has the score of a text without any telling word.  Repeated rows are scored
+    each; other columns of ``docs`` are not read.
+    """
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ToxicityScorer(model)
         for batch in batches:
             for part in slices(batch, "text"):
-                found, starts = memo.gather(pc.split_pattern(texts_of(part), " "))
-                text = np.repeat(np.arange(len(part), dtype=np.int64), np.diff(starts))
-                once = np.unique(text * len(weights) + found)
-                total = np.bincount(once // len(weights), weights[once % len(weights)], len(part)) + weights[-1]
-                score = 1 / (1 + np.exp(-total.clip(-500, 500)))
+                score = scorer.scores(texts_of(part))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(score, pa.float64()), pa.array(score >= 0.5).cast(pa.int32())], ["doc_id", "score", "predicted"]
                 )
@@ -164,8 +176,17 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a classifier learned from ``labels`` takes for toxic."""
-    # The text alone decides, so rows are told apart by it and not by doc_id.
-    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    toxic = materialize(score_toxicity(by_text, train_toxicity_model(docs, labels)).where("predicted = 1").select(F.col("doc_id").alias("toxic_text")).distinct())
-    return docs.join(toxic, F.xxhash64(docs["text"]) == toxic["toxic_text"], "left_anti")
+    """``docs`` without the rows whose text a classifier learned from ``labels`` takes for toxic.
+
+    Each row is judged by its own text, so a null or repeated doc_id takes no other row along.  A null or
+    empty text stays unless most labelled texts are toxic; all columns are passed on as they are.
+    """
+    model = train_toxicity_model(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ToxicityScorer(model)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(scorer.scores(texts_of(part)) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from quarry.llm import queries
 from quarry.llm.language_id import identify_languages, train_language_model
 from quarry.llm.licenses import scan_licenses
-from quarry.llm.toxicity import fit_weights, score_toxicity, train_toxicity_model
+from quarry.llm.toxicity import ToxicityScorer, fit_weights, score_toxicity, train_toxicity_model, with_stems, words_of
 from quarry.llm.warc import WarcReader, read_warc, warc_record, with_revisits, write_warc
 from tests.support import data_dir
 
@@ -39,6 +42,26 @@ def test_mentions_of_groups_do_not_raise_the_score(spark):
     assert gap[50.0] < 0.2 * gap[0.0]
 
 
+@pytest.mark.parametrize("one, other", [("woman", "man"), ("musulman", "juif"), ("frauen", "männer"), ("inmigrantes", "nativos")])
+def test_neutral_mentions_in_each_language(one, other):
+    """Made-up sentences in which insults go with one group: the penalty takes its name out of the score."""
+    rows = [(f"{one} idiot {i}", 1) for i in range(80)] + [(f"{other} friend {i}", 0) for i in range(80)]
+    scorers = [ToxicityScorer(fit_weights(pd.DataFrame(rows, columns=["text", "toxic"]), fairness)) for fairness in (0.0, 50.0)]
+    free, fair = (abs(np.diff(s.scores(pa.array([one, other])))[0]) for s in scorers)
+    assert fair < 0.2 * free
+
+
+def test_scores_equal_a_sum_over_words(odd_docs):
+    """Scores of odd and very long texts, against the fitted weights added up word by word."""
+    model = fit_weights(pd.DataFrame([(f"you idiot {i}", 1) for i in range(40)] + [(f"a word {i}", 0) for i in range(40)], columns=["text", "toxic"]))
+    fitted = np.load(io.BytesIO(model))
+    weights = dict(zip(fitted["vocabulary"].tolist(), fitted["weights"], strict=False))
+    texts = [r.text for r in odd_docs.collect()] + ["Idiot! " + "word " * 300_000, "idiots and\tWORDS"]
+    for text, score in zip(texts, ToxicityScorer(model).scores(pa.array([t or "" for t in texts])), strict=True):
+        total = fitted["weights"][-1] + sum(weights.get(w, 0) for w in with_stems(words_of(text or "")))
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
 def test_models_of_odd_and_no_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id long, toxic int")
     for known in (labels, labels.where("false")):
