@@ -1,7 +1,7 @@
 """Ready-made runs of the operators over a folder of tables, each f(spark, folder) -> DataFrame.
 
 They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html), and keep rows held out of training apart by a hash of doc_id.
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), and keep rows held out of training apart by a hash of doc_id.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, exact_duplicates, filter_audit, language_id, near_duplicates, packing, token_counts, token_shards, toxicity, warc
+from quarry.llm import decontamination, exact_duplicates, filter_audit, language_id, near_duplicates, packing, token_alignment, token_counts, token_shards, top_k_search, toxicity, warc
 from quarry.llm.subwords import tokenizer_file
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import table_path
@@ -95,3 +95,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def filter_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from each source, in every order they can run in."""
     return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth one."""
+    return top_k_search.top_k_search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -38,6 +38,16 @@ def spelled(text: str) -> str:
     return text.encode().decode("latin-1").translate(_ALPHABET)
 
 
+def byte_values(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    letters = {c: b for b, c in _ALPHABET.items()}
+    vocab = tokenizer.get_vocab(with_added_tokens=True)
+    found = [b""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        found[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    return found
+
+
 def plain_word(piece: str) -> tuple[str, str]:
     """A piece that is a word of Latin letters, perhaps after a space, and the one mark after it; else two empty texts."""
     mark = piece[-1:] if piece[-1:] in _MARKS else ""

@@ -67,7 +67,8 @@ class WordMemo:
         self.old: dict[str, bytes] = {}
         self.held = 0
 
-    def _values(self, words: list[str]) -> list[bytes]:
+    def values(self, words: list[str]) -> list[bytes]:
+        """The values of different words."""
         values = list(map(self.young.get, words))
         absent = [i for i, v in enumerate(values) if v is None]
         for i in absent:
@@ -86,7 +87,7 @@ class WordMemo:
         offsets = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
-        values = self._values(coded.dictionary.to_pylist())
+        values = self.values(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, values), np.int64, len(values)) // self.dtype.itemsize
         flat = np.frombuffer(b"".join(values), self.dtype)
         counts = sizes[codes]
