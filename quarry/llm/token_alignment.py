@@ -15,6 +15,7 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from quarry.session import materialize
 
 # Before a single space and around a single line break, where a word ends for both tokenizers.
 _CUTS = re.compile(r"(?<=[^ ])(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
+WORDS_AT_ONCE = 20_000
 # A link is a pair of ids in one number, with marks for the first of a token and of a group.
 ID_BITS = 28
 NEW_A, NEW_B = 1 << 2 * ID_BITS, 1 << 2 * ID_BITS + 1
@@ -110,25 +112,33 @@ class WordAligner:
         self.bytes_a = byte_values(self.one.whole)
         self.sizes_a, self.sizes_b = (np.array([*map(len, b)], np.int64) for b in (self.bytes_a, self.two.bytes))
         self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.two.bytes)))]
-        self.memo = WordMemo(self._align_words, "u1")
+        self.memo = WordMemo(self._align_words, "u1", 40_000_000)
 
     def _align_words(self, words: list[str]) -> list[bytes]:
-        ids_a = [np.frombuffer(x, "<u4").tolist() for x in self.one.encode(words)]
-        ids_b = self.two.encode(words)
+        return [v for i in range(0, len(words), WORDS_AT_ONCE) for v in self._align_some(words[i : i + WORDS_AT_ONCE])]
+
+    def _align_some(self, words: list[str]) -> list[bytes]:
+        ids_a, ids_b = self.one.encode(words), self.two.encode(words)
+        counts_a, counts_b = np.array([*map(len, ids_a)]) // 4, np.array([*map(len, ids_b)])
+        flat_a = np.frombuffer(b"".join(ids_a), "<u4").astype(np.int64)
+        flat_b = np.fromiter(chain.from_iterable(ids_b), np.int64, int(counts_b.sum()))
+        sides = [(flat_a, counts_a, self.bytes_a, self.sizes_a), (flat_b, counts_b, self.two.bytes, self.sizes_b)]
         raw = [w.encode() for w in words]
-        alike = [
-            b"".join(map(self.bytes_a.__getitem__, a)) == w == b"".join(map(self.two.bytes.__getitem__, b))
-            for w, a, b in zip(raw, ids_a, ids_b, strict=True)
-        ]
-        if not all(alike):
-            good = iter(self._align_words([w for w, ok in zip(words, alike, strict=True) if ok]))
-            unlike = (1).to_bytes(4, "little") + np.int64(UNLIKE).tobytes()
-            return [next(good) if ok else unlike for ok in alike]
-        flat_a, flat_b = (np.array([i for x in ids for i in x], np.int64) for ids in (ids_a, ids_b))
+        unlike = np.zeros(len(words), bool)
+        for flat, counts, values, sizes in sides:
+            lengths = np.diff(np.concatenate([[0], np.cumsum(sizes[flat])])[np.concatenate([[0], np.cumsum(counts)])])
+            unlike |= lengths != np.array([*map(len, raw)])
+            if not unlike.any() and b"".join(map(values.__getitem__, flat.tolist())) != b"".join(raw):
+                edges = np.concatenate([[0], np.cumsum(counts)]).tolist()
+                unlike |= [b"".join(map(values.__getitem__, flat[i:j].tolist())) != w for i, j, w in zip(edges[:-1], edges[1:], raw, strict=True)]
+        if unlike.any():
+            good = iter(self._align_some([w for w, bad in zip(words, unlike, strict=True) if not bad]))
+            nothing = (1).to_bytes(4, "little") + np.int64(UNLIKE).tobytes()
+            return [nothing if bad else next(good) for bad in unlike]
         stops_a, stops_b = align(np.cumsum(self.sizes_a[flat_a]).tolist(), np.cumsum(self.sizes_b[flat_b]).tolist())
         groups, links = self._group_texts(flat_a, flat_b, stops_a, stops_b), self._links(flat_a, flat_b, np.array(stops_a), np.array(stops_b))
         # The last group of each word, and the links up to it.
-        word_ends = np.searchsorted(stops_a, np.cumsum([*map(len, ids_a)]))
+        word_ends = np.searchsorted(stops_a, np.cumsum(counts_a))
         link_ends = np.cumsum(np.diff(stops_a, prepend=0) * np.diff(stops_b, prepend=0))[word_ends].tolist() if len(words) else []
         packed, found, group, link = links.tobytes(), [], 0, 0
         for g, k in zip((word_ends + 1).tolist(), link_ends, strict=True):

@@ -5,8 +5,8 @@ knows the largest and smallest value of every component.  Added up over a query'
 score in the block.  A query takes the blocks from the highest bound down, scores the vectors of each, and stops
 when the next bound is below its k-th score so far.
 
-Queries go against segments of blocks in batches, so that neither a task's memory nor the number of rows that
-leave it grows with the table: of each segment a query keeps k candidates at most.
+Batches of queries go against slices of the table, so that a task's memory does not grow with either: of each
+slice a query keeps k candidates at most.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.session import materialize
 
 SCALE = 64
-BLOCK, SEGMENT, QUERY_BATCH = 128, 1 << 16, 2048
+BLOCK, SLICE, QUERY_BATCH = 128, 1 << 14, 2048
 PIVOTS = 64  # vectors that ranges gather around; any choice gives the same results
 
 
@@ -56,7 +56,7 @@ def _common_width(*matrices: np.ndarray) -> list[np.ndarray]:
     return [m[:, :width].astype(np.float32 if largest < 1 << 24 else np.float64) for m in matrices]
 
 
-def build_segments(rounded: DataFrame, segment_rows: int = SEGMENT) -> DataFrame:
+def build_segments(rounded: DataFrame, slice_rows: int = SLICE) -> DataFrame:
     """Segments of similar vectors: segment, ids (64-bit), kind and width of the numbers, and codes, row by row."""
     pivots = rounded.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
     held = matrix_of(pivots["codes"].combine_chunks()) if len(pivots) else np.zeros((1, 0), np.int64)
@@ -79,9 +79,9 @@ def build_segments(rounded: DataFrame, segment_rows: int = SEGMENT) -> DataFrame
 
         for batch in batches:
             while batch.num_rows:
-                part, batch = batch.slice(0, segment_rows - rows), batch.slice(segment_rows - rows)
+                part, batch = batch.slice(0, slice_rows - rows), batch.slice(slice_rows - rows)
                 waiting, rows = [*waiting, part], rows + part.num_rows
-                if rows == segment_rows:
+                if rows == slice_rows:
                     yield segment(waiting)
                     waiting, rows, number = [], 0, number + 1
         if waiting:
@@ -93,8 +93,8 @@ def build_segments(rounded: DataFrame, segment_rows: int = SEGMENT) -> DataFrame
     return ranges.mapInArrow(build, "segment long, ids binary, kind string, width long, codes binary")
 
 
-def best_in_segment(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, codes: np.ndarray, k: int, block_rows: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query: its number, and the ids and scores of the k best vectors of a segment, ties to smaller ids."""
+def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, codes: np.ndarray, k: int, block_rows: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query: its number, and the ids and scores of the k best vectors, ties to smaller ids."""
     queries, codes = _common_width(queries, codes)
     starts = np.arange(0, len(codes), block_rows)
     highest, lowest = np.maximum.reduceat(codes, starts), np.minimum.reduceat(codes, starts)
@@ -117,7 +117,7 @@ def best_in_segment(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
 
 
 def top_k_search(
-    vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE, block_rows: int = BLOCK, segment_rows: int = SEGMENT, query_rows: int = QUERY_BATCH
+    vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE, block_rows: int = BLOCK, slice_rows: int = SLICE, query_rows: int = QUERY_BATCH
 ) -> DataFrame:
     """The k vectors with the highest inner product for every vector that ``is_query`` chooses by its vec_id.
 
@@ -128,22 +128,35 @@ def top_k_search(
     """
     rounded = materialize(rounded_vectors(vectors, scale))
     queries = rounded.where(is_query)
-    batches = max(1, -(-queries.count() // query_rows))
-    batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("batch")
-    asked = queries.groupBy(batch).agg(F.collect_list(F.struct("vec_id", F.col("codes").alias("query"))).alias("queries"))
-    segments = materialize(build_segments(rounded, segment_rows)).withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1).cast("long"))))
-
-    def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for row in range(batch.num_rows):
-                wanted = batch["queries"][row].values
-                query_ids, ids = wanted.field("vec_id").to_numpy(), np.frombuffer(batch["ids"][row].as_py(), "<i8")
-                codes = np.frombuffer(batch["codes"][row].as_py(), batch["kind"][row].as_py()).reshape(len(ids), batch["width"][row].as_py())
-                for i, found, scores in best_in_segment(query_ids, matrix_of(wanted.field("query")), ids, codes, k, block_rows):
-                    whole = pa.array(scores.astype(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), query_ids[i])), pa.array(found), whole], ["query_id", "vec_id", "score"])
-
-    pairs = segments.join(asked, "batch").select("queries", "ids", "kind", "width", "codes")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    batches, slices = (max(1, -(-rows.count() // most)) for rows, most in ((queries, query_rows), (rounded, slice_rows)))
+
+    def dealt(column: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(parts))
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+
+    asked = queries.select(dealt("vec_id", batches).alias("batch"), each(slices).alias("slice"), "vec_id", "codes")
+    segments = materialize(build_segments(rounded, slice_rows))
+    tables = segments.select(each(batches).alias("in_batch"), dealt("segment", slices).alias("in_slice"), "ids", "kind", "width", "codes")
+
+    def search(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        found = []
+        if len(wanted) and len(held):
+            parts = held.to_pylist()
+            ids = np.concatenate([np.frombuffer(p["ids"], "<i8") for p in parts])
+            codes, at = np.zeros((len(ids), max(p["width"] for p in parts)), np.result_type(*(p["kind"] for p in parts))), 0
+            for p in parts:
+                rows = len(p["ids"]) // 8
+                codes[at : at + rows, : p["width"]] = np.frombuffer(p["codes"], p["kind"]).reshape(rows, p["width"])
+                at += rows
+            query_ids, queries = wanted["vec_id"].to_numpy(), matrix_of(wanted["codes"].combine_chunks())
+            for i, near, scores in best_in_blocks(query_ids, queries, ids, codes, k, block_rows):
+                found.append((np.full(len(near), query_ids[i]), near, scores.astype(np.int64)))
+        columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns, strict=True)))
+
+    pairs = asked.groupBy("batch", "slice").cogroup(tables.groupBy("in_batch", "in_slice"))
+    found = pairs.applyInArrow(search, "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

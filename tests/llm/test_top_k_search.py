@@ -36,7 +36,7 @@ def test_blocks_segments_and_odd_rows(spark):
     vectors[0] = max(vectors[0], [-1.0] * 5)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string").repartition(5)
     vectors = {r.vec_id: r.embedding for r in spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>").collect()}
-    found = top_k_search(table, F.col("vec_id") % 20 == 0, 6, block_rows=4, segment_rows=50, query_rows=7).collect()
+    found = top_k_search(table, F.col("vec_id") % 20 == 0, 6, block_rows=4, slice_rows=50, query_rows=7).collect()
     assert {tuple(r) for r in found} == exhaustive(vectors, lambda i: i % 20 == 0, 6) and len(found) == len(set(found))
     few = top_k_search(table.where("vec_id between 1 and 4"), F.col("vec_id") == 2, 6).collect()
     assert [r["rank"] for r in few] == [1, 2, 3]
