@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import ROW_ID, with_row_ids
@@ -27,7 +27,7 @@ WORDS, SIMILARITY = 5, 0.8
 # At similarity 0.8 a pair shares no band of 20 with probability 0.00003.
 BANDS, ROWS = 20, 4
 PLACES = BANDS * ROWS
-RARITY_CELLS = 1 << 20  # shingles are counted by hash in so many cells, to tell rare ones from common ones
+LEAST_GAIN = 0.02  # links that a turn must find for each text it compares, for hubs to be worth another turn
 NO_ID = -(1 << 63)  # stands for a null doc_id while ids are compared
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -165,8 +165,7 @@ def _next_candidates(members: DataFrame, classes: DataFrame, turn: int) -> DataF
     one of each other, never all with all.
     """
     classed = members.join(classes, "id", "left").select("id", "key", F.coalesce("class_id", "id").alias("class_id"))
-    sizes = materialize(_hubs(classed, ["key", "class_id"], turn))
-    largest = sizes.groupBy("key").agg(F.max_by(F.struct("class_id", "hubs"), F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes"))
+    largest = _hubs(classed, ["key", "class_id"], turn).groupBy("key").agg(F.max_by(F.struct("class_id", "hubs"), F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes"))
     largest = materialize(largest.where("classes > 1").select("key", F.col("main.class_id").alias("main_id"), F.col("main.hubs").alias("hubs")))
     outside = materialize(classed.join(largest.select("key", "main_id"), "key").where("class_id != main_id").select("id", "key"))
     hubs = largest.select("key", "hubs").union(_hubs(outside, ["key"], turn).select("key", F.slice("hubs", 1, 1)))
@@ -209,38 +208,21 @@ def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
 
     With all sets sorted from rare to common, two sets whose overlap is large enough share a shingle
     near the front of both.  Columns: shingle, id, class_id, size (of the set), left (shingles from this
-    one on), and front, whether it lies where the smaller set of a pair must have it.
+    one on), and front, whether it lies where the smaller set of a pair must have it.  Shingles of one
+    class alone are left out.
     """
-    cell = F.pmod(F.col("shingle"), F.lit(RARITY_CELLS))
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).count().toPandas()
-    common = np.zeros(RARITY_CELLS, "i8")
-    common[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch["shingles"].flatten().to_numpy().astype("i8")
-            sizes = pc.list_value_length(batch["shingles"]).to_numpy()
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((flat, common[flat % RARITY_CELLS], text))
-            size = sizes[text].astype("i8")
-            left = size - (np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text])
-            at = np.flatnonzero(left >= similarity * size - 1e-6)
-            front = left[at] >= 2 * similarity / (1 + similarity) * size[at] - 1e-6
-            rows = pa.array(text[at])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(flat[order][at]), batch["id"].take(rows), batch["class_id"].take(rows), pa.array(size[at]), pa.array(left[at]), pa.array(front)],
-                ["shingle", "id", "class_id", "size", "left", "front"],
-            )
-
-    return sets.mapInArrow(pick, "shingle long, id long, class_id long, size long, left long, front boolean")
+    each = sets.select("id", "class_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("class_id") != F.max("class_id")).alias("between"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    ranked = each.join(holders, "shingle").withColumn("left", F.col("size") - place + 1).where("between")
+    front = F.col("left") >= 2 * similarity / (1 + similarity) * F.col("size") - 1e-6
+    return ranked.where(F.col("left") >= similarity * F.col("size") - 1e-6).select("shingle", "id", "class_id", "size", "left", front.alias("front"))
 
 
 def _links_between_classes(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """All similar pairs (a, b) among the texts whose bands still hold several classes, where the two classes differ."""
-    unsettled = materialize(_unsettled(members, classes))
-    rare = materialize(_rarest_shingles(sets.withColumnRenamed("doc_id", "id").join(unsettled, "id").select("id", "class_id", "shingles"), similarity))
-    between = rare.groupBy("shingle").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    rare = materialize(rare.join(between, "shingle", "left_semi"))
+    unsettled = sets.withColumnRenamed("doc_id", "id").join(_unsettled(members, classes), "id")
+    rare = materialize(_rarest_shingles(materialize(unsettled), similarity))
     one, two = rare.where("front").alias("one"), rare.alias("two")
     overlap = similarity / (1 + similarity) * (F.col("one.size") + F.col("two.size")) - 1e-6
     fits = (
@@ -271,13 +253,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sets = materialize(shingle_sets(whole.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
     tried = materialize(_first_candidates(members))
     classes = connected_classes(_similar(tried, sets, similarity))
-    turn = 1
-    while True:
+    turn, gain = 1, True
+    while gain:
         pairs = materialize(_next_candidates(members, classes, turn).join(tried, ["a", "b"], "left_anti"))
         found = materialize(_similar(pairs, sets, similarity))
-        if found.isEmpty():
-            break
-        classes, tried, turn = _merge_classes(classes, found), tried.union(pairs), turn + 1
+        links = found.count()
+        gain = links > LEAST_GAIN * pairs.count()
+        if links:
+            classes, tried, turn = _merge_classes(classes, found), tried.union(pairs), turn + 1
     found = materialize(_links_between_classes(members, classes, sets, similarity))
     if not found.isEmpty():
         classes = _merge_classes(classes, found)
