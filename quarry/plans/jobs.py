@@ -15,9 +15,10 @@ from quarry.functions.dates import parse_mdy
 from quarry.operators.profiling import correlation_matrix, describe_numeric, null_counts
 from quarry.operators.ranking import period_growth
 from quarry.operators.scoring import rfm_segments
-from quarry.plans import outcome, rfm, sales, store, survey
+from quarry.plans import outcome, retail, rfm, sales, store, survey
 from quarry.session import materialize, lasting_path
 from quarry.sources.tables import STORE_TABLES, load_tables, read_table
+from quarry.sources.workbooks import promote_headers, read_workbooks
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -135,3 +136,41 @@ def rfm_segments_upsert(spark: SparkSession, base: str, out_dir: str | None = No
     run2 = materialize(_segment_run(lines))
     v2 = _write(merge_by_key(v1, run2, "customer_id"), f"{out_dir}/v2")
     return _write(merge_by_key(v2, run2, "customer_id"), f"{out_dir}/v3")
+
+
+def retail_returns(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Returned lines with the purchases that they undo, and return rates per product, written under ``out_dir``."""
+    _write(retail.return_rates_from(lines), f"{out_dir}/return_rates")
+    return _write(retail.matched_returns_from(lines), f"{out_dir}/matched_returns")
+
+
+def retail_returns_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or lasting_path(spark, "returns-job", base)
+    return retail_returns(read_table(spark, base, "purchase_lines"), out_dir)
+
+
+def load_survey_workbooks(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """One responses table, named by question code, from a folder of survey workbooks with two header rows.
+
+    Each workbook names its own columns, so their order may differ; a missing column gives nulls, and cells under
+    further codes become further columns.  Empty cells are null, all other text stays as it is, and ``year``
+    becomes a number.  Workbooks are decoded once; writes ``responses`` and ``codebook`` under ``out_dir``.
+    """
+    cells = materialize(read_workbooks(spark, folder, ["first_cell"], na_values=[""]))
+    data, codebook = promote_headers(cells.withColumn("source_file", F.regexp_extract("source_file", "[^/]+$", 0)))
+    _write(codebook, f"{out_dir}/codebook")
+    year = {"year": F.col("year").try_cast("int")} if "year" in data.columns else {}
+    return _write(data.withColumns(year), f"{out_dir}/responses")
+
+
+def sales_star_schema(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Fact table of order lines without copies, and product, customer and order dimensions, written under ``out_dir``."""
+    facts, dimensions = sales.star_schema_from(lines)
+    for name, table in dimensions.items():
+        _write(table, f"{out_dir}/{name}")
+    return _write(facts, f"{out_dir}/order_lines")
+
+
+def sales_star_schema_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or lasting_path(spark, "sales-star", base)
+    return sales_star_schema(read_table(spark, base, "order_lines"), out_dir)

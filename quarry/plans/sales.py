@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_key, parse_mdy
 from quarry.operators.ranking import period_growth
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 _REVENUE = "decimal(38,4)"
+FACT_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "customer_id", "product_id", "product_name", "sales", "quantity", "discount", "profit"]
 
 
 def order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -51,6 +53,40 @@ def units_by_category_from(lines: DataFrame) -> DataFrame:
     ).select("category", "is_total", "units")
 
 
+def _settled(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per ``key`` with the most frequent non-null value of each column, ties to the smallest.
+
+    Values are counted per key before one is chosen, so a key with very many lines stays spread over tasks.
+    """
+    each = lines.select(key, F.posexplode(F.array(*[F.struct(F.col(c).cast("string").alias("value")) for c in columns])).alias("at", "held"))
+    counts = each.groupBy(key, "at", F.col("held.value").alias("value")).agg(F.count("*").alias("n"))
+    best = lambda i: F.min(F.when((F.col("at") == i) & F.col("value").isNotNull(), F.struct((-F.col("n")).alias("n"), "value")))["value"]
+    return counts.groupBy(key).agg(*[best(i).cast(lines.schema[c].dataType).alias(c) for i, c in enumerate(columns)])
+
+
+def star_schema_from(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """(fact table, dimensions by name) of order lines, with one row per distinct ``row_id``.
+
+    Copies of a row_id are settled to one row, always the same.  What belongs to a product, customer or order has one
+    value in its dimension: the most frequent among its lines, ties to the smallest.  Facts take the order's date and
+    the product's name from there.
+    """
+    columns = [c for c in lines.columns if c != "row_id"]
+    one = lines.groupBy("row_id").agg(F.min(F.struct(*columns)).alias("line")).select("row_id", "line.*")
+    one = materialize(one.withColumns({"order_date": parse_mdy("order_date"), "ship_date": parse_mdy("ship_date")}))
+    dimensions = {
+        "products": _settled(one, "product_id", ["product_name", "category", "sub_category"]),
+        "customers": _settled(one, "customer_id", ["customer_name", "segment"]),
+        "orders": _settled(one, "order_id", ["order_date", "customer_id", "ship_mode", "country", "city", "state", "postal_code", "region"]),
+    }
+    dimensions = {name: materialize(table) for name, table in dimensions.items()}
+    # Null-safe, so that lines without an id keep their place.
+    products = dimensions["products"].select(F.col("product_id").alias("_product"), "product_name")
+    orders = dimensions["orders"].select(F.col("order_id").alias("_order"), "order_date")
+    facts = one.drop("product_name", "order_date").join(products, F.col("product_id").eqNullSafe(F.col("_product"))).join(orders, F.col("order_id").eqNullSafe(F.col("_order")))
+    return facts.select(*FACT_COLUMNS), dimensions
+
+
 def monthly_from(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Revenue per order month (optionally per extra keys); unparsed dates are left out."""
     by = by or []
@@ -136,3 +172,10 @@ SELECT a.category, a.order_month, a.revenue,
 FROM m a LEFT JOIN m b ON a.category = b.category
   AND strptime(b.order_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH = strptime(a.order_month || '-01', '%Y-%m-%d')
 """
+
+STAR_FACTS_SQL = f"""
+WITH one AS (SELECT DISTINCT ON (row_id) * EXCLUDE (order_date, ship_date), {_PARSE.format(c='order_date')} AS od, {_PARSE.format(c='ship_date')} AS ship_date FROM order_lines),
+o AS (SELECT order_id, od FROM (SELECT order_id, od, row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, od) AS k FROM one WHERE od IS NOT NULL GROUP BY 1, 2) WHERE k = 1),
+p AS (SELECT product_id, n FROM (SELECT product_id, product_name AS n, row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, product_name) AS k FROM one GROUP BY 1, 2) WHERE k = 1)
+SELECT row_id, order_id, o.od AS order_date, ship_date, customer_id, product_id, p.n AS product_name, sales, quantity, discount, profit
+FROM one LEFT JOIN o USING (order_id) LEFT JOIN p USING (product_id)"""

@@ -199,6 +199,27 @@ def store_customer_rfm(spark: SparkSession, base: str) -> DataFrame:
     return customer_rfm_from(invoices)
 
 
+def invoice_reconciliation_from(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices whose stored total is not the sum of their lines, and what is wrong with each.
+
+    Lines that share an invoice_line_id are copies and count once.  The first issue that applies is named:
+    ``no invoice``, ``no lines``, ``no total`` or ``differs``.
+    """
+    once = lines.groupBy("invoice_line_id").agg(F.min(F.struct("invoice_id", "unit_price", "quantity")).alias("line")).select("line.*")
+    sums = once.groupBy("invoice_id").agg(F.sum(_line_amount()).cast(_MONEY).alias("line_total"), F.lit(True).alias("has_lines"))
+    stored = invoices.select("invoice_id", "total", F.lit(True).alias("has_invoice"))
+    issue = (
+        F.when(F.col("has_invoice").isNull(), "no invoice").when(F.col("has_lines").isNull(), "no lines")
+        .when(F.col("total").isNull(), "no total").when(~F.col("total").eqNullSafe(F.col("line_total")), "differs")
+    )
+    both = stored.join(sums, "invoice_id", "full_outer").withColumn("issue", issue).where("issue is not null")
+    return both.select("invoice_id", "total", "line_total", (F.col("total") - F.col("line_total")).cast(_MONEY).alias("difference"), "issue")
+
+
+def store_invoice_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return invoice_reconciliation_from(*_store(spark, base, "store_invoices", "store_invoice_lines"))
+
+
 def country_customers_approx_from(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per customer country and month.
 
@@ -281,3 +302,10 @@ UNION ALL SELECT 'store_albums', count(*),
        count(*) - count(DISTINCT album_id) FROM store_albums a
 UNION ALL SELECT 'store_artists', count(*), 0, count(*) - count(DISTINCT artist_id) FROM store_artists
 """
+
+INVOICE_RECONCILIATION_SQL = """
+WITH l AS (SELECT invoice_id, sum(unit_price * quantity) AS t FROM (SELECT DISTINCT ON (invoice_line_id) * FROM store_invoice_lines) GROUP BY 1),
+b AS (SELECT coalesce(i.invoice_id, l.invoice_id) AS invoice_id, total, t AS line_total,
+  CASE WHEN i.invoice_id IS NULL THEN 'no invoice' WHEN l.invoice_id IS NULL THEN 'no lines' WHEN total IS NULL THEN 'no total' WHEN total <> t THEN 'differs' END AS issue
+  FROM store_invoices i FULL JOIN l ON i.invoice_id = l.invoice_id)
+SELECT invoice_id, total, line_total, total - line_total AS difference, issue FROM b WHERE issue IS NOT NULL"""
