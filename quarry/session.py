@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ DEFAULT_CONF = {
 # Raised when tables or stream state of lasting folders change their layout.
 STATE_VERSION = 2
 
+# Intermediate tables that this process wrote, in order.
+_written: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "quarry", conf: dict | None = None) -> SparkSession:
     """Return a session with the settings above; an explicit ``conf`` wins."""
@@ -85,10 +89,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``step`` returns, then remove the tables that were written on the way there.
+
+    So a long chain of steps holds no more than their results and the intermediate tables of one.
+    """
+    before = len(_written)
+    result = materialize(step())
+    for path in _written[before:-1]:
+        _hadoop_file(spark, path)[0].delete(_hadoop_file(spark, path)[1], True)
+    del _written[before:-1]
+    return result
+
+
+def _hadoop_file(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it knows it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def _remove_at_exit(spark: SparkSession, path: str) -> None:
     """Let the file system that holds ``path``, which this run wrote, delete it when the JVM ends."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    system, folder = _hadoop_file(spark, path)
+    system.deleteOnExit(folder)
+    _written.append(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
