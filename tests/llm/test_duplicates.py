@@ -110,6 +110,25 @@ def test_leaks_are_the_documents_with_a_question(spark, base, texts):
     assert expected and found == expected
 
 
+def test_edited_questions_are_found(spark, base, documents):
+    """Made-up copies of all questions: a word more, a word less, lower case, other numbers and a longer name."""
+    benchmark = spark.read.parquet(f"{base}/benchmark.parquet")
+    items = {r.item_id: r.text.split() for r in benchmark.collect()}
+    edits = {
+        "more": lambda w: [*w[: len(w) // 2], "really", *w[len(w) // 2 :]],
+        "less": lambda w: [*w[: len(w) // 2], *w[len(w) // 2 + 1 :]],
+        "lower": lambda w: " ".join(w).lower().split(),
+        "numbers": lambda w: [re.sub(r"\d+", lambda m: str(int(m[0]) + 11), x) for x in w],
+        "name": lambda w: [x for k in w for x in (["Maria", k] if k[0].isupper() and k != w[0] else [k])],
+    }
+    texts = {(name, i): "before it " + " ".join(edit(words)) + " and after it" for name, edit in edits.items() for i, words in items.items()}
+    keys = sorted(texts)
+    found = benchmark_leaks(spark.createDataFrame([(k, texts[key]) for k, key in enumerate(keys)], "doc_id long, text string"), benchmark)
+    pairs = {(keys[r.doc_id][0], r.item_id) for r in found.collect() if keys[r.doc_id][1] == r.item_id}
+    for name in edits:
+        assert sum((name, i) in pairs for i in items) >= 0.95 * len(items), name
+
+
 def test_changed_values_must_correspond(spark):
     """Made-up questions: other numbers and names are caught only when each value is replaced alike."""
     question = "Anna has 12 apples and gives 5 apples to Bert so how many of the 12 apples does Anna keep"
