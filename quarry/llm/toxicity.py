@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import io
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,26 +65,70 @@ def with_stems(words: Iterable[str]) -> set[str]:
     return {x for w in words for x in (w, *(f"{w[:k]}~" for k in (4, 5) if len(w) >= k))}
 
 
-def swap_identities(words: set[str]) -> set[str]:
-    """The words of the same text about other groups."""
-    return {SWAPS.get(w, w) for w in words}
+class LabelledWords:
+    """The different words of texts as numbers, and the features (words and stems) that each word has.
 
+    Texts are held as arrays, and their features are listed for some texts at a time, so that memory follows
+    the number of different words.
+    """
 
-def telling_words(texts: list[set[str]], toxic: np.ndarray, least: float = 15.0) -> list[str]:
-    """Words whose presence goes with the label by more than chance (likelihood ratio over ``least``)."""
-    inside, overall = Counter(), Counter()
-    for words, label in zip(texts, toxic, strict=True):
-        overall.update(words)
-        if label:
-            inside.update(words)
-    kept = [w for w, n in overall.items() if n >= 5]
-    n, n1 = len(texts), int(toxic.sum())
-    a = np.array([inside[w] for w in kept], float)
-    b = np.array([overall[w] for w in kept], float) - a
+    TEXTS_AT_ONCE = 1000
+
+    def __init__(self, texts: Iterable[str]):
+        number: dict[str, int] = {w: i for i, w in enumerate(SWAPS)}
+        self.texts = [np.unique(np.array([number.setdefault(w, len(number)) for w in _LETTERS.findall(t.lower())], "i4")) for t in texts]
+        self.words = list(number)
+        stems = [sorted(with_stems([w])) for w in self.words]
+        hashes = np.array([xxhash.xxh3_64_intdigest(f) for fs in stems for f in fs], "u8")
+        self.known, first, own = np.unique(hashes, return_index=True, return_inverse=True)
+        self.starts = np.concatenate([[0], np.cumsum([*map(len, stems)])])
+        self.features, self.first = own.astype("i4"), first
+        self.swapped = np.arange(len(self.words), dtype="i4")
+        self.swapped[: len(SWAPS)] = [number[w] for w in SWAPS.values()]
+
+    def names(self, features: np.ndarray) -> list[str]:
+        """What the features are called."""
+        at = self.first[features]
+        word = np.searchsorted(self.starts, at, side="right") - 1
+        return [sorted(with_stems([self.words[w]]))[i] for w, i in zip(word, at - self.starts[word], strict=True)]
+
+    def mentions(self) -> list[int]:
+        """Texts that name a group."""
+        return [i for i, words in enumerate(self.texts) if len(words) and words[0] < len(SWAPS)]
+
+    def cells(self, rows: Iterable[int], swap: bool = False, column: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the given rows and their features, each once, some rows at a time.
+
+        ``swap`` reads the texts as if they were about other groups; ``column`` renumbers features, leaving out those below 0.
+        """
+        rows = list(rows)
+        for start in range(0, len(rows), self.TEXTS_AT_ONCE):
+            held = [self.texts[i] for i in rows[start : start + self.TEXTS_AT_ONCE]]
+            words = np.concatenate(held)
+            words = self.swapped[words] if swap else words
+            counts = np.diff(self.starts)[words]
+            at = np.repeat(self.starts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            features, row = self.features[at].astype(np.int64), np.repeat(np.repeat(np.arange(len(held)), [*map(len, held)]), counts)
+            if column is not None:
+                features = column[features]
+                row, features = row[features >= 0], features[features >= 0]
+            width = len(self.known) + 1
+            once = np.unique(row * width + features)
+            yield once // width + start, once % width
+
+
+def telling_features(labelled: LabelledWords, toxic: np.ndarray, least: float = 15.0) -> np.ndarray:
+    """Features whose presence goes with the label by more than chance (likelihood ratio over ``least``), best first."""
+    overall, a = np.zeros(len(labelled.known)), np.zeros(len(labelled.known))
+    for row, feature in labelled.cells(range(len(toxic))):
+        overall += np.bincount(feature, minlength=len(overall))
+        a += np.bincount(feature, toxic[row], len(overall))
+    kept = np.flatnonzero(overall >= 5)
+    n, n1, a, b = len(toxic), toxic.sum(), a[kept], (overall - a)[kept]
     table = [(a, n1, a + b), (b, n - n1, a + b), (n1 - a, n1, n - a - b), (n - n1 - b, n - n1, n - a - b)]
-    ratio = sum(2 * o * np.log(np.maximum(o, 1e-12) * n / np.maximum(side * total, 1e-12)) for o, side, total in table) if kept else a
-    best = sorted((-r, w) for r, w in zip(ratio, kept, strict=True) if r >= least)
-    return [w for _, w in best[:MAX_WORDS]]
+    ratio = sum(2 * o * np.log(np.maximum(o, 1e-12) * n / np.maximum(side * total, 1e-12)) for o, side, total in table)
+    best = np.argsort(-ratio, kind="stable")[:MAX_WORDS]
+    return kept[best[ratio[best] >= least]]
 
 
 def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-5, rounds: int = 500) -> bytes:
@@ -94,33 +138,33 @@ def fit_weights(sample: pd.DataFrame, fairness: float = 5.0, ridge: float = 1e-5
     swapped, plus a ridge.  Without both kinds of labels the model is the labels' mean.
     """
     sample = sample.dropna(subset=["text", "toxic"]).drop_duplicates("text").sort_values("text")
-    texts, toxic = [words_of(t) for t in sample["text"]], sample["toxic"].to_numpy(float)
-    vocabulary = sorted({*telling_words([with_stems(t) for t in texts], toxic), *with_stems(SWAPS)}) if len(texts) else []
-    column = {w: i for i, w in enumerate(vocabulary)}
-
-    def cells(sets: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        found = [(row, column[w]) for row, words in enumerate(sets) for w in with_stems(words) if w in column]
-        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
-
-    mention = [i for i, words in enumerate(texts) if words & SWAPS.keys()]
-    (row, col), (own_row, own_col) = cells(texts), cells([texts[i] for i in mention])
-    other_row, other_col = cells([swap_identities(texts[i]) for i in mention])
-    mean = float(toxic.mean()) if len(toxic) else 0.0
+    labelled, toxic, count = LabelledWords(sample["text"]), sample["toxic"].to_numpy(float), len(sample)
+    terms = np.unique(labelled.features[: labelled.starts[len(SWAPS)]])
+    chosen = np.union1d(telling_features(labelled, toxic), terms) if count else terms
+    column = np.full(len(labelled.known), -1)
+    column[chosen] = np.arange(len(chosen))
+
+    def cells(rows: Iterable[int], swap: bool = False) -> list[np.ndarray]:
+        return [np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*labelled.cells(rows, swap, column), strict=True)] or [np.zeros(0, np.int64)] * 2
+
+    mention = labelled.mentions()
+    (row, col), (own_row, own_col), (other_row, other_col) = cells(range(count)), cells(mention), cells(mention, swap=True)
+    mean = float(toxic.mean()) if count else 0.0
     bias = float(np.log((mean + 1e-3) / (1 - mean + 1e-3)))
-    weights, speed, scale = np.zeros(len(vocabulary) + 1), 0.0, 0.0
+    weights, speed, scale = np.zeros(len(chosen) + 1), 0.0, 0.0
     weights[-1] = bias
     for step in range(1, rounds + 1 if 0 < mean < 1 else 1):
-        score = 1 / (1 + np.exp(-(np.bincount(row, weights[col], len(texts)) + weights[-1])))
-        error = (score - toxic) / len(texts)
-        slope = np.append(np.bincount(col, error[row], len(vocabulary)), error.sum()) + ridge * np.append(weights[:-1], 0)
+        score = 1 / (1 + np.exp(-(np.bincount(row, weights[col], count) + weights[-1])))
+        error = (score - toxic) / count
+        slope = np.append(np.bincount(col, error[row], len(chosen)), error.sum()) + ridge * np.append(weights[:-1], 0)
         if mention:
             change = np.bincount(own_row, weights[own_col], len(mention)) - np.bincount(other_row, weights[other_col], len(mention))
             change *= 2 * fairness / len(mention)
-            slope[:-1] += np.bincount(own_col, change[own_row], len(vocabulary)) - np.bincount(other_col, change[other_row], len(vocabulary))
+            slope[:-1] += np.bincount(own_col, change[own_row], len(chosen)) - np.bincount(other_col, change[other_row], len(chosen))
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         weights = weights - 0.3 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
     out = io.BytesIO()
-    np.savez(out, vocabulary=np.array(vocabulary, str), weights=weights)
+    np.savez(out, vocabulary=np.array(labelled.names(chosen), str), weights=weights)
     return out.getvalue()
 
 

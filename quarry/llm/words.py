@@ -7,6 +7,7 @@ gathered for whole texts with array operations.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
 
@@ -23,8 +24,17 @@ _LINES = r"([\p{L}.,;:!?|])\n(\p{L})"
 _CUTS = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
 
 
+def release_memory() -> None:
+    """Give memory that earlier tasks of this Python worker have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = 10_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``limit`` bytes of text (one row at least)."""
+    release_memory()
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
