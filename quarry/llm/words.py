@@ -32,7 +32,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 10_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``limit`` bytes of text (one row at least)."""
     release_memory()
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
@@ -43,6 +43,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 10_000_000) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
