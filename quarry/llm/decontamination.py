@@ -89,9 +89,9 @@ def template_windows(texts: DataFrame, id_column: str, widths: list[int], wanted
     bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted, "u1"), bitorder="little").view(bool)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_coded, "<u8")
+        memo = WordMemo(_coded, "<u8", 24_000_000)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1_500_000):
                 flat, starts = memo.gather(pc.split_pattern(texts_of(part), " "))
                 roles, words, starts = flat[::2], flat[1::2], starts // 2
                 folded = _fold_names(roles, words, starts)
