@@ -46,6 +46,21 @@ def by_subcategory_from(lines: DataFrame) -> DataFrame:
     ).select("category", "sub_category", "level", "revenue")
 
 
+def profit_by_discount_from(lines: DataFrame) -> DataFrame:
+    """Lines, revenue, profit and margin per (category, sub-category, discount); no margin without revenue."""
+    revenue, profit = F.sum("sales").cast(_REVENUE), F.sum("profit").cast(_REVENUE)
+    totals = lines.groupBy("category", "sub_category", "discount").agg(
+        F.count("*").alias("lines"), revenue.alias("revenue"), profit.alias("profit")
+    )
+    margin = 100 * F.col("profit").cast("double") / F.nullif(F.col("revenue").cast("double"), F.lit(0.0))
+    return totals.withColumn("discount", F.col("discount").cast("decimal(4,2)")).withColumn("margin_pct", margin)
+
+
+def sales_profit_by_discount(spark: SparkSession, base: str) -> DataFrame:
+    """Where discounts turn profit into loss."""
+    return profit_by_discount_from(order_lines(spark, base))
+
+
 def units_by_category_from(lines: DataFrame) -> DataFrame:
     """Units per category plus one grand-total row (category null, is_total true)."""
     return lines.rollup("category").agg(
@@ -144,6 +159,13 @@ SELECT category, sub_category, CAST(grouping(category, sub_category) AS INTEGER)
 FROM order_lines GROUP BY ROLLUP (category, sub_category)
 """
 
+PROFIT_BY_DISCOUNT_SQL = """
+SELECT category, sub_category, discount, count(*) AS lines, CAST(sum(sales) AS DECIMAL(38,4)) AS revenue,
+       CAST(sum(profit) AS DECIMAL(38,4)) AS profit,
+       100 * CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS margin_pct
+FROM order_lines GROUP BY category, sub_category, discount
+"""
+
 UNITS_BY_CATEGORY_SQL = """
 SELECT category, grouping(category) = 1 AS is_total, CAST(sum(quantity) AS BIGINT) AS units
 FROM order_lines GROUP BY ROLLUP (category)

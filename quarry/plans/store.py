@@ -10,7 +10,7 @@ Money is summed as decimal, so rank ties never depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import period_growth, rank_by, top_k, top_per_group
@@ -220,6 +220,29 @@ def store_invoice_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return invoice_reconciliation_from(*_store(spark, base, "store_invoices", "store_invoice_lines"))
 
 
+def genre_revenue_by_country_from(lines: DataFrame, invoices: DataFrame, customers: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Line revenue per customer country and genre, with its percentage of the country's and of the genre's revenue.
+
+    A null country or genre is a group of its own; a percentage of nothing is null.
+    """
+    buyers = invoices.select("invoice_id", "customer_id").join(customers.select("customer_id", "country"), "customer_id")
+    revenue = (
+        lines.select("invoice_id", "track_id", _line_amount().alias("_amount"))
+        .join(tracks.select("track_id", "genre"), "track_id")
+        .join(buyers, "invoice_id")
+        .groupBy("country", "genre")
+        .agg(F.sum("_amount").cast(_MONEY).alias("revenue"))
+    )
+    # One row per country and genre is left here, so both totals come from small windows.
+    share = lambda key: 100 * F.col("revenue").cast("double") / F.nullif(F.sum("revenue").over(Window.partitionBy(key)).cast("double"), F.lit(0.0))
+    return revenue.select("country", "genre", "revenue", share("country").alias("pct_of_country"), share("genre").alias("pct_of_genre"))
+
+
+def store_genre_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Which genres sell in which country."""
+    return genre_revenue_by_country_from(*_store(spark, base, "store_invoice_lines", "store_invoices", "store_customers", "store_tracks"))
+
+
 def country_customers_approx_from(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per customer country and month.
 
@@ -274,6 +297,16 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC, track_id) AS INTEGER) AS r
   GROUP BY t.track_id, ar.name, t.name) ORDER BY revenue DESC, track_id LIMIT 10
 """
 
+GENRE_REVENUE_BY_COUNTRY_SQL = """
+SELECT country, genre, revenue,
+       100 * CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY country) AS DOUBLE), 0) AS pct_of_country,
+       100 * CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY genre) AS DOUBLE), 0) AS pct_of_genre
+FROM (SELECT c.country, t.genre, CAST(sum(l.unit_price * l.quantity) AS DECIMAL(38,2)) AS revenue
+      FROM store_invoice_lines l JOIN store_invoices i ON l.invoice_id = i.invoice_id
+      JOIN store_customers c ON i.customer_id = c.customer_id JOIN store_tracks t ON l.track_id = t.track_id
+      GROUP BY c.country, t.genre)
+"""
+
 BEST_SELLER_BY_COUNTRY_SQL = """
 SELECT country, track_id, track, revenue, rank FROM (
   SELECT country, track_id, track, revenue,

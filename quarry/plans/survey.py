@@ -296,6 +296,40 @@ def survey_experience_trend(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def survey_role_by_experience(spark: SparkSession, base: str, levels: Sequence[str] = EXPERIENCE_LEVELS) -> DataFrame:
+    """Respondents per role and experience level, zeros kept; ``role_rank`` orders roles by all their respondents."""
+    clean = clean_rows(spark, base, "q5", "q6").where(F.col("q5").isNotNull())
+    per_role = clean.select("q5", strip("q6").alias("level")).groupBy("q5").agg(
+        F.count("*").alias("total"),
+        F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(v).alias("level"), F.count_if(F.col("level") == v).alias("n"))
+            for i, v in enumerate(levels, 1)
+        ]).alias("cells"),
+    )
+    ranked = rank_by(per_role, [], [F.col("total").desc(), F.col("q5").asc()], "role_rank")
+    return ranked.select(F.col("q5").alias("role"), "role_rank", F.inline("cells"))
+
+
+def selections_from(clean: DataFrame, qs: DataFrame, families: Sequence[str]) -> DataFrame:
+    """One row per respondent and selected option of ``families``, with the option's codebook label.
+
+    Of a code with several codebook entries the first by text counts, so no selection is repeated.
+    """
+    cells = [
+        F.struct(F.lit(f).alias("family"), F.lit(c).alias("column_name"), F.col(c).alias("answer"))
+        for f in families for c in family_columns(clean, f)
+    ]
+    chosen = clean.select("id", F.col("year").cast("int").alias("year"), F.inline(F.array(*cells))).where("answer is not null")
+    labels = qs.groupBy(F.col("code").alias("column_name")).agg(last_segment(F.min("question"), " - ").alias("label"))
+    return chosen.join(labels, "column_name", "left").select("id", "year", "family", "column_name", "label", "answer")
+
+
+def survey_selections(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that respondents selected, as one long table for further analysis."""
+    families = ("q7", "q9", "q10", "q12")
+    return selections_from(clean_rows(spark, base, *families, with_ids=True), questions(spark, base), families)
+
+
 def survey_notebook_by_role(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_rows(spark, base, "q5", "q10")
     counts = option_crosstab(clean, family_columns(clean, "q10", include_other=False), "q5")
@@ -427,6 +461,17 @@ def _reference_sql() -> dict[str, str]:
             l AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{v}')" for i, v in enumerate(EXPERIENCE_LEVELS))}) t(position, level))
             SELECT CAST(position AS INTEGER) AS position, level,
                    CAST((SELECT count(*) FROM c WHERE {strip6} = l.level) AS BIGINT) AS n FROM l""",
+        "survey_role_by_experience": f"""WITH c AS ({clean} AND q5 IS NOT NULL),
+            l AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{v}')" for i, v in enumerate(EXPERIENCE_LEVELS))}) t(position, level)),
+            r AS (SELECT q5, row_number() OVER (ORDER BY count(*) DESC, q5) AS role_rank FROM c GROUP BY q5)
+            SELECT r.q5 AS role, CAST(role_rank AS INTEGER) AS role_rank, CAST(position AS INTEGER) AS position, level,
+                   (SELECT count(*) FROM c WHERE c.q5 = r.q5 AND {strip6} = l.level) AS n FROM r, l""",
+        "survey_selections": f"""WITH c AS ({clean}), v AS ({" UNION ALL ".join(
+                f"SELECT id, year, '{x.split('_')[0]}' AS family, '{x}' AS column_name, {x} AS answer FROM c WHERE {x} IS NOT NULL"
+                for f in ("q7", "q9", "q10", "q12") for x in family_like(f))})
+            SELECT id, CAST(year AS INTEGER) AS year, family, column_name,
+                   {_sql_strip("regexp_extract(question, '.* - (.*)$', 1)")} AS label, answer
+            FROM v LEFT JOIN survey_questions q ON q.code = v.column_name""",
         "survey_language_usage": usage(family_like("q7")),
         "survey_ide_usage": usage(family_like("q9")),
         "survey_notebook_usage": usage(family_like("q10")),
@@ -464,6 +509,8 @@ COMPLETION_SQL = REFERENCE_SQL["survey_completion"]
 MODES_SQL = REFERENCE_SQL["survey_modes"]
 DISTRIBUTIONS_SQL = REFERENCE_SQL["survey_distributions"]
 EXPERIENCE_LEVELS_SQL = REFERENCE_SQL["survey_experience_levels"]
+ROLE_BY_EXPERIENCE_SQL = REFERENCE_SQL["survey_role_by_experience"]
+SELECTIONS_SQL = REFERENCE_SQL["survey_selections"]
 LANGUAGE_USAGE_SQL = REFERENCE_SQL["survey_language_usage"]
 IDE_USAGE_SQL = REFERENCE_SQL["survey_ide_usage"]
 NOTEBOOK_USAGE_SQL = REFERENCE_SQL["survey_notebook_usage"]

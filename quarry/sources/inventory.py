@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.profiling import null_counts
+from quarry.operators.profiling import as_category, null_counts, numeric_columns
+from quarry.operators.quantiles import exact_quantiles
 from quarry.sources.tables import table_path
 
 
@@ -47,6 +49,33 @@ def column_inventory(spark: SparkSession, base: str, names: Sequence[str]) -> Da
     return out
 
 
+def numeric_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Counts, moments and exact quartiles of every numeric column of every table, found from the schemas.
+
+    Columns marked with ``as_category`` are left out.  NaN counts as null.  A column without values, also that of
+    an empty table, has a row with n = 0.
+    """
+    columns = {name: numeric_columns(df) for name, df in tables.items()}
+    names = [(name, c) for name, found in columns.items() for c in found]
+    by = ["table_name", "column_name"]
+    expected = next(iter(tables.values())).sparkSession.createDataFrame(names, "table_name string, column_name string")
+    if not names:
+        return expected.selectExpr(*by, "0L AS n", "0L AS nulls", *[f"0D AS {c}" for c in ("mean", "sd", "min", "q25", "q50", "q75", "max")])
+    cell = lambda c: F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias("value"))
+    cells = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("table_name"), F.inline(F.array(*map(cell, found)))) for name, found in columns.items() if found
+    ])
+    moments = cells.groupBy(by).agg(
+        F.count("value").alias("n"), F.count_if(F.col("value").isNull()).alias("nulls"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"), F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    quartiles = exact_quantiles(cells, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, by).drop("n")
+    return expected.join(moments, by, "left").join(quartiles, by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("nulls", F.lit(0)).alias("nulls"),
+        "mean", "sd", "min", "q25", "q50", "q75", "max",
+    )
+
+
 INVENTORY_TABLES = [
     "purchase_lines", "order_lines", "passengers", "survey_responses", "survey_questions", "store_artists",
     "store_albums", "store_tracks", "store_customers", "store_invoices", "store_invoice_lines",
@@ -58,6 +87,15 @@ def table_inventory_query(spark: SparkSession, base: str) -> DataFrame:
     return table_inventory(spark, base, INVENTORY_TABLES)
 
 
+def table_numeric_profile(spark: SparkSession, base: str, categories: Sequence[str] = ("passengers.pclass",)) -> DataFrame:
+    """Numeric summary of all input tables; ``categories`` names columns whose numbers are only codes."""
+    marked = [c.split(".") for c in categories]
+    return numeric_profile({
+        name: as_category(spark.read.parquet(table_path(base, name)), *[column for table, column in marked if table == name])
+        for name in INVENTORY_TABLES
+    })
+
+
 def column_inventory_query(spark: SparkSession, base: str) -> DataFrame:
     return column_inventory(spark, base, COLUMN_INVENTORY_TABLES)
 

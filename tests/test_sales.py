@@ -10,6 +10,7 @@ from quarry.plans import sales
 CASES = [
     (sales.sales_clean, sales.CLEAN_SQL),
     (sales.sales_by_subcategory, sales.BY_SUBCATEGORY_SQL),
+    (sales.sales_profit_by_discount, sales.PROFIT_BY_DISCOUNT_SQL),
     (sales.sales_units_by_category, sales.UNITS_BY_CATEGORY_SQL),
     (sales.sales_monthly, sales.MONTHLY_SQL),
     (sales.sales_monthly_growth, sales.MONTHLY_GROWTH_SQL),

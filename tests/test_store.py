@@ -13,6 +13,7 @@ CASES = [
     (store.store_monthly_growth, store.MONTHLY_GROWTH_SQL),
     (store.store_top_tracks_with_artist, store.TOP_TRACKS_WITH_ARTIST_SQL),
     (store.store_best_seller_by_country, store.BEST_SELLER_BY_COUNTRY_SQL),
+    (store.store_genre_revenue_by_country, store.GENRE_REVENUE_BY_COUNTRY_SQL),
     (store.store_tables_load, store.TABLES_LOAD_SQL),
 ]
 
