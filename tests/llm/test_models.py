@@ -131,6 +131,22 @@ def test_licences_are_found_and_inherited(spark):
     assert scan_licenses(spark.createDataFrame([], "file_id long, path string, text string")).count() == 0
 
 
+def test_licences_have_their_own_names(spark):
+    """Made-up files with the usual words of each licence, some of them wrapped as in source comments."""
+    gnu = "# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+    bsd = "Copyright (c) 2021, somebody\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    third = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    texts = {
+        "GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3), "AGPL-3.0": gnu.format("Affero ", 3), "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third,
+        "CC-BY-SA-4.0": "Text. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "ISC": "ISC License\n\nCopyright 2021",
+        "Unlicense": "This is free and unencumbered software released into the public domain.", "Apache-2.0": "Copyright 2021. Licensed under the Apache License 2.0.",
+        "LGPL-2.1": "under the GNU Lesser General Public License, version 2.1", "MIT": "MIT License\n\nCopyright (c) 2021", None: "the Mozilla Public License, version 1.1",
+    }
+    files = spark.createDataFrame(list(enumerate(texts.values())), "file_id long, text string").selectExpr("*", "concat('f', file_id) AS path", "'x' AS license")
+    found = {r.file_id: r.license for r in scan_licenses(files).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts)
+
+
 def test_pipeline_keeps_clean_documents(spark, base, documents):
     docs = documents
     for _, stage in corpus_pipeline.STAGES[:-1]:
