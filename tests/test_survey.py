@@ -76,3 +76,26 @@ def test_top_notebook_users_brute_force(spark, base):
     expect = [(i + 1, int(r.id), int(r["count"]), list(r.notebooks)) for i, (_, r) in enumerate(top.iterrows())]
     got = [(r.rank, r.id, r["count"], list(r.notebooks)) for r in survey.survey_top_notebook_users(spark, base).orderBy("rank").collect()]
     assert got == expect
+
+
+def test_option_values_and_top_selectors_brute_force(spark, base, clean):
+    q7 = [c for c in clean.columns if c.startswith("q7_")]
+    got = {r[0]: r[1] for r in survey.survey_value_by_column(spark, base).collect()}
+    assert {c: n for c, n in got.items() if n} == {c: int((clean[c] == "Python").sum()) for c in q7 if (clean[c] == "Python").any()}
+    found = {(r.family, r.rank): (r.id, r.selected) for r in survey.survey_top_selectors(spark, base).collect()}
+    for family in ("q7", "q9"):
+        counts = clean[[c for c in clean.columns if c.startswith(f"{family}_")]].notna().sum(axis=1)
+        top = sorted(zip(-counts, clean["id"], strict=True))[:10]
+        assert [found[family, i + 1] for i in range(10)] == [(i, -n) for n, i in top]
+
+
+def test_notebooks_by_role_and_breadth_brute_force(spark, base, clean):
+    q10 = [c for c in clean.columns if c.startswith("q10_part_")]
+    long = clean.melt(["q5"], q10, value_name="value").dropna(subset=["value", "q5"])
+    kept = long[long["value"].isin(_top(long["value"].value_counts().to_dict(), 5)) & long["q5"].isin(_top(long["q5"].value_counts().to_dict(), 5))]
+    got = {(r.notebook, r.role): r.n for r in survey.survey_notebook_by_role(spark, base).collect()}
+    assert got == kept.groupby(["value", "q5"]).size().to_dict()
+    languages = clean[[c for c in clean.columns if c.startswith("q7_part_")]].notna().sum(axis=1)
+    means = languages.groupby(clean["q6"].str.strip()).mean()
+    breadth = {r.level: r.mean_languages for r in survey.survey_breadth_by_experience(spark, base).collect()}
+    assert breadth and breadth == pytest.approx({level: means[level] for level in breadth})
