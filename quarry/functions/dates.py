@@ -27,11 +27,6 @@ def month_key(col: Column | str) -> Column:
     return F.date_format(_c(col), "yyyy-MM")
 
 
-def month_start(col: Column | str) -> Column:
-    """First day of the month, as a date; used to find the previous calendar month."""
-    return F.trunc(_c(col).cast("date"), "month")
-
-
 def add_days(col: Column | str, n: int) -> Column:
     """Shift a timestamp by whole days, keeping its time of day."""
     return _c(col) + F.expr(f"INTERVAL '{int(n)}' DAY")

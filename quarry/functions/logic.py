@@ -42,22 +42,11 @@ def recode(col: Column | str, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(lookup, c), c)
 
 
-def collapse_levels(col: Column | str, values: Sequence[str], label: str) -> Column:
-    """Fold a fixed list of values into one label; other values are unchanged."""
-    c = _c(col)
-    return F.when(c.isin(list(values)), F.lit(label)).otherwise(c)
-
-
 def restrict_levels(col: Column | str, levels: Sequence[str]) -> Column:
     """Keep only values in ``levels``; anything else becomes null."""
     c = _c(col)
     return F.when(c.isin(list(levels)), c)
 
 
-def level_position(col: Column | str, levels: Sequence[str]) -> Column:
-    """1-based position of the value in ``levels`` (0 when absent), for ordering by a given list."""
-    return F.array_position(F.array(*[F.lit(v) for v in levels]), _c(col)).cast("int")
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

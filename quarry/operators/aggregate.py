@@ -67,11 +67,3 @@ def domain_grid(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         grid = grid.withColumn(c, F.explode(c))
     return grid.select(*cols)
-
-
-def value_shares(df: DataFrame, col: str) -> DataFrame:
-    """Count and percent of all rows per value of ``col`` (nulls are a value here)."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n")).withColumn(
-        "pct", F.try_divide(F.col("n") * F.lit(100.0), total.cast("double"))
-    )
