@@ -9,13 +9,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from quarry.llm.words import WordMemo, pieces
+from quarry.llm.words import WordMemo, pieces, spread
 
 _MARKS = frozenset(".,;:!?|")
 _LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?|]?\z"  # what ``plain_word`` takes for a word
 
 
 def tokenizer_file(name: str) -> str:
@@ -80,7 +82,11 @@ class WordMerges:
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and where each word's ids begin (one more at the end)."""
-        found = self.encoding.encode_to_numpy("".join(w + self.MARK for w in words), disallowed_special=()).astype("<u4", copy=False)
+        return self.marked_ids("".join(w + self.MARK for w in words))
+
+    def marked_ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one text in which the mark follows each word."""
+        found = self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
         ends = np.flatnonzero(self.last[found])
         if self.ended:
             return found, np.concatenate([[0], ends + 1])
@@ -127,6 +133,20 @@ class Vocabulary:
         others = iter(self.whole.encode_batch_fast(rest, add_special_tokens=False))
         return [known[self.form(core)] + known[mark] if core else np.array(next(others).ids, "<u4").tobytes() for core, mark in split]
 
+    def encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words, each with the one mark that may follow it, in order, and how many each has."""
+        if not len(words):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        end = self.merges.MARK
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), end)[0].as_py() + end
+        if self.form is not str:
+            text = text.lower().replace(" ", "")
+        for mark in _MARKS:  # a token of its own
+            text = text.replace(mark, end + mark)
+        ids, starts = self.merges.marked_ids(text)
+        parts = 1 + pc.match_substring_regex(words, r"[.,;:!?|]\z").to_numpy(zero_copy_only=False)
+        return ids, np.diff(starts[np.concatenate([[0], np.cumsum(parts)])])
+
 
 @functools.cache
 def vocabulary(path: str, plain_specials: bool = False) -> Vocabulary:
@@ -135,7 +155,9 @@ def vocabulary(path: str, plain_specials: bool = False) -> Vocabulary:
 
 
 class SubwordEncoder:
-    """Ids of texts, exactly as the ``tokenizers`` library gives them; its memory of words ends with the task.
+    """Ids of texts, exactly as the ``tokenizers`` library gives them.
+
+    Plain words are encoded together for each call; the ids of all other pieces are remembered until the task ends.
 
     Special tokens inside texts become their ids, or are ordinary text with ``plain_specials``.
     """
@@ -149,7 +171,15 @@ class SubwordEncoder:
         if self.vocabulary.form is None:
             ids = [e.ids for e in self.vocabulary.whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.array([i for x in ids for i in x], "<u4"), np.cumsum([0, *map(len, ids)])
-        return self.memo.gather(pieces(texts))
+        lists = pieces(texts)
+        coded = lists.flatten().dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy()
+        plain = pc.match_substring_regex(words, _PLAIN)
+        ids, sizes = self.vocabulary.encode_plain(words.filter(plain))
+        more_ids, more_sizes = self.memo.flat(words.filter(pc.invert(plain)).to_pylist())
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(plain, np.cumsum(plain) - 1, len(sizes) + np.cumsum(~plain) - 1)  # plain words come first
+        return spread(lists, place[codes], np.concatenate([ids, more_ids]), np.concatenate([sizes, more_sizes]))
 
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -95,15 +95,21 @@ class WordMemo:
 
     def gather(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All values of all texts in order, and where each text's values begin (one more at the end)."""
-        offsets = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        values = self.values(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // self.dtype.itemsize
-        flat = np.frombuffer(b"".join(values), self.dtype)
-        counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        begins = np.cumsum(sizes) - sizes
-        index = np.repeat((begins[codes] - ends[:-1]).astype(np.int32), counts)
-        index += np.arange(len(index), dtype=np.int32)
-        return flat[index], ends[offsets - offsets[0]]
+        return spread(lists, coded.indices.to_numpy(), *self.flat(coded.dictionary.to_pylist()))
+
+    def flat(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The values of different words one after the other, and how many each word has."""
+        values = self.values(words)
+        return np.frombuffer(b"".join(values), self.dtype), np.fromiter(map(len, values), np.int64, len(values)) // self.dtype.itemsize
+
+
+def spread(lists: pa.ListArray, codes: np.ndarray, flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of whole texts from those of their different words: word ``codes[i]`` stands at place i of the lists."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    counts = sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    begins = np.cumsum(sizes) - sizes
+    index = np.repeat((begins[codes] - ends[:-1]).astype(np.int32), counts)
+    index += np.arange(len(index), dtype=np.int32)
+    return flat[index], ends[offsets - offsets[0]]
