@@ -86,26 +86,85 @@ def fitness(sequences: list[Sequence], capacity: int) -> tuple[int, float]:
     return -len(sequences), sum((sum(s) / capacity) ** 2 for s in sequences)
 
 
-def inject(chosen: list[Sequence], into: list[Sequence], capacity: int) -> list[Sequence]:
-    """Add whole sequences to a solution, take out those with the same pieces, refit what they displace."""
+def fewest(sizes: list[int], capacity: int) -> int:
+    """A number of sequences that no solution can go below.
+
+    Pieces of more than half a sequence need one each.  Of the smaller ones, those from some size on must
+    fit beside the large ones that leave as much room, or take further sequences; the best such size counts.
+    """
+    counts = np.bincount(np.array(sizes, np.int64), minlength=capacity + 1)
+    number = np.concatenate([[0], np.cumsum(counts)])  # pieces below a size
+    total = np.concatenate([[0], np.cumsum(counts * np.arange(capacity + 1))])
+    least, half = np.arange(capacity // 2 + 1), capacity // 2 + 1
+    paired, above = capacity - least + 1, number[-1] - number[half]
+    room = (number[paired] - number[half]) * capacity - (total[paired] - total[half])
+    over = total[half] - total[least] - room
+    return int(above + max(0, (-(-over // capacity)).max()))
+
+
+def trade(sequences: list[Sequence], loose: list[int], capacity: int) -> tuple[list[Sequence], list[int]]:
+    """Let sequences with room swap a piece for a larger loose one, or take one in; what is left to place gets smaller."""
+    stock = Counter(loose)
+    sizes = sum(1 << size for size in stock)  # bit s is set while a loose piece has size s
+    traded = []
+    for s in sequences:
+        room = capacity - sum(s)
+        while room and sizes:
+            gain, given, taken = 0, 0, 0
+            for size in (0, *s):
+                larger = (sizes & ((2 << (size + room)) - 1)).bit_length() - 1
+                if larger - size > gain:
+                    gain, given, taken = larger - size, size, larger
+            if not gain:
+                break
+            stock[taken] -= 1
+            if not stock[taken]:
+                sizes ^= 1 << taken
+            kept = list(s)
+            if given:
+                kept.remove(given)
+                stock[given] += 1
+                sizes |= 1 << given
+            s, room = (*kept, taken), room - gain
+        traded.append(s)
+    return traded, list(stock.elements())
+
+
+def inject(chosen: list[Sequence], into: list[Sequence], capacity: int, emptied: int = 0) -> list[Sequence]:
+    """Add whole sequences to a solution, take out those with the same pieces, and place what they displace.
+
+    The ``emptied`` least filled sequences are taken apart as well.
+    """
     twice = Counter(size for s in chosen for size in s)
-    left, displaced = [], []
-    for s in sorted(into, key=sum):
+    full, left, displaced = [], [], []
+    for s in into:
         if any(twice[size] > 0 for size in s):
             for size in s:
                 if twice[size] > 0:
                     twice[size] -= 1
                 else:
                     displaced.append(size)
+        elif sum(s) == capacity:
+            full.append(s)
         else:
             left.append(s)
-    return best_fit(displaced, capacity, left + chosen)
+    left.sort(key=sum)
+    displaced += [size for s in left[:emptied] for size in s]
+    left, displaced = trade(left[emptied:], displaced, capacity)
+    return best_fit(displaced, capacity, left) + full + chosen
+
 
+def evolve(sizes: list[int], capacity: int, seed: int, start: list[Sequence] = (), migrants: list[Sequence] = (), population: int = 8, patience: int = 60) -> list[Sequence]:
+    """The best solution that an island finds for its pieces; ``migrants`` are patterns of full sequences.
 
-def evolve(sizes: list[int], capacity: int, seed: int, start: list[Sequence] = (), migrants: list[Sequence] = (), population: int = 3, generations: int = 4) -> list[Sequence]:
-    """The best solution that an island finds for its pieces; ``migrants`` are patterns of full sequences."""
+    The search ends when no solution can have fewer sequences, or after ``patience`` crossovers in a row
+    that brought no better one.
+    """
     chance = random.Random(seed)
     solutions = [list(start) or best_fit(sizes, capacity)]
+    bound = fewest(sizes, capacity)
+    if len(solutions[0]) <= bound:
+        return solutions[0]
     stock, taken = Counter(sizes), []
     for pattern in migrants:
         need = Counter(pattern)
@@ -114,20 +173,23 @@ def evolve(sizes: list[int], capacity: int, seed: int, start: list[Sequence] = (
             taken.append(pattern)
     if taken:
         solutions.append(best_fit(list(stock.elements()), capacity, taken))
-    bound = -(-sum(sizes) // capacity)
     while len(solutions) < population:
         held = chance.sample(solutions[0], len(solutions[0]) // 2)
         rest = Counter(sizes)
         rest.subtract(size for s in held for size in s)
         solutions.append(best_fit(list(rest.elements()), capacity, held))
-    for _ in range(generations):
-        solutions.sort(key=lambda s: fitness(s, capacity), reverse=True)
-        if len(solutions[0]) <= bound:
-            break
-        one, two = chance.sample(solutions, 2)
+    rated = sorted(((fitness(s, capacity), s) for s in solutions), key=lambda r: r[0], reverse=True)
+    idle = 0
+    while idle < patience and len(rated[0][1]) > bound:
+        one, two = (s for _, s in chance.sample(rated, 2))
         full = [s for s in one if sum(s) == capacity]
-        solutions[-1] = inject(chance.sample(full, len(full) // 2), two, capacity)
-    return max(solutions, key=lambda s: fitness(s, capacity))
+        chosen = chance.sample(full, chance.randint(0, len(full) // 2))
+        child = inject(chosen, two, capacity, chance.randint(0, 4))
+        best = rated[0][0]
+        rated[-1] = (fitness(child, capacity), child)
+        rated.sort(key=lambda r: r[0], reverse=True)
+        idle = 0 if rated[0][0] > best else idle + 1
+    return rated[0][1]
 
 
 def _island_packer(capacity: int, migrants: list[Sequence]):

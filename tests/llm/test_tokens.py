@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quarry.llm import queries
-from quarry.llm.packing import best_fit, evolve, inject, pack, token_pieces
+from quarry.llm.packing import best_fit, evolve, fewest, inject, pack, token_pieces
 from quarry.llm.subwords import tokenizer_file
 from quarry.llm.token_counts import PrefixCounter, prefix_token_counts, token_budgets
 from quarry.llm.token_shards import WaveletMatrix, count_token, read_token_shards, write_token_shards
@@ -157,3 +157,23 @@ def test_crossover_keeps_the_pieces():
     for solution in (child, evolve(sizes, 100, 1, migrants=[(50, 50), (99, 1)])):
         assert sorted(x for s in solution for x in s) == sorted(sizes)
         assert all(sum(s) <= 100 for s in solution)
+
+
+def test_packing_search_beats_best_fit():
+    # Made-up pieces that fill 400 sequences by threes; best fit pairs the large ones and needs many more.
+    chance, sizes = random.Random(1), []
+    for _ in range(400):
+        one = chance.randint(38, 49)
+        two = chance.randint(25, (100 - one) // 2)
+        sizes += [one, two, 100 - one - two]
+    found = evolve(sizes, 100, 1)
+    assert sorted(x for s in found for x in s) == sorted(sizes)
+    assert all(sum(s) <= 100 for s in found)
+    assert fewest(sizes, 100) == 400 <= len(found) < len(best_fit(sizes, 100)) - 30
+
+
+def test_no_solution_has_fewer_sequences_than_the_bound():
+    assert fewest([], 10) == 0
+    assert fewest([6, 6, 6], 10) == 3  # large pieces never share
+    assert fewest([7, 7, 4, 4, 4], 10) == 4  # none of the small ones fits beside a large one
+    assert fewest([10, 5, 5, 1], 10) == 3
