@@ -21,6 +21,9 @@ from quarry.sources.tables import STORE_TABLES, load_tables, read_table
 
 _MONEY = "decimal(38,2)"
 
+# Different keys that one task holds at a time.
+KEYS_PER_TASK = 1_000_000
+
 # Which foreign key of each store table must match which table, for the load report.
 FOREIGN_KEYS = {
     "store_invoice_lines": [("invoice_id", "store_invoices", "invoice_id"), ("track_id", "store_tracks", "track_id")],
@@ -146,6 +149,16 @@ def store_best_seller_by_country(spark: SparkSession, base: str) -> DataFrame:
     return best_seller_by_country_from(lines, invoices, customers, tracks)
 
 
+def distinct_keys(frame: DataFrame, column: str) -> DataFrame:
+    """The different values of a key column, null included.
+
+    Almost every row of a key column is a value of its own, so rows are dealt by value first, to as
+    many tasks as hold ``KEYS_PER_TASK`` each, and not collected per input file.
+    """
+    tasks = max(1, -(-frame.count() // KEYS_PER_TASK))
+    return frame.select(column).repartition(tasks, column).distinct()
+
+
 def tables_load_report(frames: dict[str, DataFrame]) -> DataFrame:
     """Per store table: stored rows, rows whose foreign key matches nothing, repeated keys.
 
@@ -155,26 +168,21 @@ def tables_load_report(frames: dict[str, DataFrame]) -> DataFrame:
     reports = []
     for name in STORE_TABLES:
         df = frames[name]
-        key = df.columns[0]
         flagged = df
         missing = F.lit(False)
         for i, (col, ref_table, ref_col) in enumerate(FOREIGN_KEYS[name]):
-            ref = frames[ref_table].select(F.col(ref_col).alias(col)).distinct().withColumn(f"_hit{i}", F.lit(True))
+            ref = distinct_keys(frames[ref_table], ref_col).select(F.col(ref_col).alias(col), F.lit(True).alias(f"_hit{i}"))
             flagged = flagged.join(ref, col, "left")
             missing = missing | (F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+        rows = flagged.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(missing).alias("orphan_rows"))
+        # A null key is one more distinct value, as a set of stored keys counts it.
+        keys = distinct_keys(df, df.columns[0]).agg(F.count(F.lit(1)).alias("_keys"))
         reports.append(
-            flagged.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(missing).alias("orphan_rows"),
-                F.count_distinct(key).alias("_keys"),
-                F.count_if(F.col(key).isNull()).alias("_null_keys"),
-            ).select(
+            rows.crossJoin(keys).select(
                 F.lit(name).alias("table_name"),
                 F.col("row_count").cast("bigint"),
                 F.col("orphan_rows").cast("bigint"),
-                # A null key is one more distinct value, as a set of stored keys counts it.
-                (F.col("row_count") - F.col("_keys") - F.when(F.col("_null_keys") > 0, 1).otherwise(0))
-                .cast("bigint").alias("duplicate_key_rows"),
+                (F.col("row_count") - F.col("_keys")).cast("bigint").alias("duplicate_key_rows"),
             )
         )
     out = reports[0]

@@ -43,3 +43,11 @@ def test_best_seller_keeps_ties(spark):
     out = store.best_seller_by_country_from(lines, invoices, customers, tracks).collect()
     got = sorted((r.country or "", r.track_id, str(r.revenue), r.rank) for r in out)
     assert got == [("", 3, "5.00", 1), ("A", 1, "3.00", 1), ("A", 2, "3.00", 1)]
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(store, "KEYS_PER_TASK", 10)
+    frame = spark.createDataFrame([(i % 90,) for i in range(94)] + [(None,)], "k long")
+    keys = store.distinct_keys(frame, "k")
+    assert keys.rdd.getNumPartitions() == 10
+    assert {r.k for r in keys.collect()} == {None, *range(90)} and keys.count() == 91
