@@ -1,8 +1,9 @@
 """Ingest of a folder of spreadsheet workbooks (``.xlsx``) as one table.
 
 Spark has no workbook source, so the files are listed with the ``binaryFile`` source and each
-task decodes whole files with ``mapInPandas`` (one workbook cannot be split, so parallelism
-comes from the number of files).  Only the first sheet is read.  Cells become text exactly as
+task decodes whole files with ``mapInArrow`` (one workbook cannot be split, so parallelism
+comes from the number of files).  A sheet is read row by row out of the compressed file, so a
+task holds that file and some thousand rows.  Only the first sheet is read.  Cells become text exactly as
 stored (shared or inline strings, numbers in their stored form); empty and missing-marker
 cells become null.  Every row carries ``source_file`` and ``source_row`` (1-based sheet row),
 so later steps can order, number or de-duplicate rows without relying on file order.
@@ -10,16 +11,18 @@ so later steps can order, number or de-duplicate rows without relying on file or
 
 from __future__ import annotations
 
-import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.functions.text import MISSING_MARKERS
 
@@ -29,6 +32,7 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 # Column of the cells beyond the named ones.
 SURPLUS = "surplus_cells"
+ROWS_AT_ONCE = 2_000
 
 
 def _column_index(letters: str) -> int:
@@ -55,32 +59,39 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def decode_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
+def _elements(z: zipfile.ZipFile, name: str, parent: str, child: str) -> Iterator[ElementTree.Element]:
+    """The elements right below one that holds many, each forgotten when the next is asked for."""
+    parent, child = (f"{{{_NS['m']}}}{tag}" for tag in (parent, child))
+    with z.open(name) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if element.tag == child:
+                if event == "end":
+                    yield element
+                    holder.clear()
+            elif element.tag == parent:
+                holder = element
+
+
+def decode_first_sheet(content: BinaryIO) -> Iterator[tuple[int, list[str | None]]]:
     """(sheet row number, cell texts by column) for every non-empty row of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str | None] = {}
-        for c in row.iterfind("m:c", _NS):
-            ref = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else len(cells)
-            kind = c.get("t")
-            if kind == "inlineStr":
-                value = _text(c)
-            else:
-                v = c.find("m:v", _NS)
-                value = None if v is None else v.text
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            cells[col] = value
-        if cells:
-            width = max(cells) + 1
-            rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-    return rows
+    with zipfile.ZipFile(content) as z:
+        shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "sst", "si")] if "xl/sharedStrings.xml" in z.namelist() else []
+        for row in _elements(z, _first_sheet_path(z), "sheetData", "row"):
+            cells: dict[int, str | None] = {}
+            for c in row.iterfind("m:c", _NS):
+                ref = _CELL_REF.match(c.get("r", ""))
+                col = _column_index(ref.group(1)) if ref else len(cells)
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    value = _text(c)
+                else:
+                    v = c.find("m:v", _NS)
+                    value = None if v is None else v.text
+                    if kind == "s" and value is not None:
+                        value = shared[int(value)]
+                cells[col] = value
+            if cells:
+                yield int(row.get("r")), [cells.get(i) for i in range(max(cells) + 1)]
 
 
 def read_workbooks(
@@ -104,18 +115,23 @@ def read_workbooks(
         + [T.StructField(SURPLUS, T.ArrayType(T.StringType()))]
     )
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    fields = to_arrow_schema(schema)
+
+    def rows_of(path: str, content: pa.Buffer) -> Iterator[list]:
+        for row_no, cells in decode_first_sheet(pa.BufferReader(content)):
+            cells = [None if v is None or v in markers else v for v in cells]
+            named = (cells + [None] * len(columns))[: len(columns)]
+            yield [path, row_no, *named, cells[len(columns) :]]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_path, content in zip(batch["path"], batch["content"]):
-                out = []
-                for row_no, cells in decode_first_sheet(bytes(content)):
-                    cells = [None if v is None or v in markers else v for v in cells]
-                    named = (cells + [None] * len(columns))[: len(columns)]
-                    out.append([file_path, row_no, *named, cells[len(columns) :]])
-                yield pd.DataFrame(out, columns=schema.fieldNames())
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                rows = rows_of(path.as_py(), content.as_buffer())
+                while some := list(itertools.islice(rows, ROWS_AT_ONCE)):
+                    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*some, strict=True), fields, strict=True)], schema=fields)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(decode, schema)
+    return files.mapInArrow(decode, schema)
 
 
 def promote_headers(rows: DataFrame, code_row: int = 1, question_row: int = 2) -> tuple[DataFrame, DataFrame]:

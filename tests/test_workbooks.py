@@ -1,11 +1,13 @@
 """Workbook ingest: generated workbooks read back equal to the rows they were made from."""
 
+import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
-from quarry.sources.workbooks import promote_headers, read_workbooks
+from quarry.sources.workbooks import decode_first_sheet, promote_headers, read_workbooks
 
 
 def _col(i):
@@ -78,3 +80,16 @@ def test_columns_are_named_by_each_workbooks_codes(spark):
     body, book = promote_headers(read_workbooks(spark, folder, ["first"]), code_row=2, question_row=3)
     assert {(r.source_row, r.Q1, r.Q2, r.Q3) for r in body.collect()} == {(4, "18-21", "Analyst", None), (4, "22-24", "Student", "India")}
     assert sorted(tuple(r) for r in book.collect()) == [("Q1", "Age?"), ("Q2", "Role?"), ("Q3", "Country?")]
+
+
+def test_a_long_sheet_is_read_row_by_row(tmp_path):
+    # Made-up answers; the cells that would become shared strings are left empty.
+    rows = [[f"answer {r} {c}" if (r + c) % 2 == 0 else None for c in range(6)] for r in range(1, 20_001)]
+    write_xlsx(tmp_path / "long.xlsx", rows)
+    content = io.BytesIO((tmp_path / "long.xlsx").read_bytes())
+    tracemalloc.start()
+    count = sum(cells[0 if row_no % 2 == 0 else 1] == rows[row_no - 1][0 if row_no % 2 == 0 else 1] for row_no, cells in decode_first_sheet(content))
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == len(rows)
+    assert held < 3_000_000
